@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunestar.operators import components
 from tunestar.operators.enrich import build_catalog, empty_catalog, enrich, lookup_song_ids
+from tunestar.operators.runs import level_history
+from tunestar.plans import analytics, approx, quality, reports
 from tunestar.plans import dimensions as dims
 from tunestar.plans import plays as P
-from tunestar.sources import tables
+from tunestar.sources import files, tables
 
 # ------------------------------------------------------------------ shared inputs
 
@@ -165,3 +168,175 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_users(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return tables.prior_users(spark, folder).orderBy("user_id").limit(n)
+
+
+# ------------------------------------------------------------------ quality
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return quality.check_not_null(inp.songs_raw(), inp.logs_raw())
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_primary_key(Inputs(spark, folder).songs_raw())
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique(Inputs(spark, folder).songs_raw())
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ranges(Inputs(spark, folder).songs_raw())
+
+
+def check_types(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_types(Inputs(spark, folder).logs_raw())
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    plays = inp.plays()
+    return quality.check_foreign_keys({
+        "artists": inp.artists(), "songs": inp.songs(), "time": dims.build_time(plays),
+        "users": dims.build_users(plays), "songplays": inp.songplays()})
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return quality.quarantine_counts(quality.rejected_song_records(inp.songs_raw(), inp.artists()),
+                                     quality.rejected_log_events(inp.logs_raw()))
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return analytics.top_songs(inp.songplays(), inp.songs(), inp.artists())
+
+
+def top_artists(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return analytics.top_artists(inp.songplays(), inp.artists())
+
+
+def top_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_users(Inputs(spark, folder).plays())
+
+
+def plays_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    plays = Inputs(spark, folder).plays()
+    return analytics.plays_by_hour(plays, dims.build_time(plays))
+
+
+def plays_by_week_level(spark: SparkSession, folder: str) -> DataFrame:
+    plays = Inputs(spark, folder).plays()
+    return analytics.plays_by_week_level(plays, dims.build_time(plays))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_active_users(Inputs(spark, folder).plays())
+
+
+def user_listening_summary(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return analytics.user_listening_summary(inp.songplays(), dims.build_users(inp.plays()))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return analytics.session_summary(inp.songplays())
+
+
+def plays_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.plays_by_location(Inputs(spark, folder).plays())
+
+
+def match_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.match_rate_by_day(Inputs(spark, folder).songplays())
+
+
+def songs_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return analytics.songs_by_decade(inp.songs(), inp.songplays())
+
+
+def songs_never_played(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return analytics.songs_never_played(inp.songs(), inp.songplays())
+
+
+def users_by_gender_level(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.users_by_gender_level(dims.build_users(Inputs(spark, folder).plays()))
+
+
+def artist_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return analytics.artist_catalog_summary(inp.songs_raw(), inp.artists(), inp.songs(), inp.songplays())
+
+
+def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    return level_history(Inputs(spark, folder).plays()).select(
+        "user_id", "level", "valid_from", "valid_to", "plays")
+
+
+def upgrade_events_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return reports.upgrade_events_by_week(inp.logs_raw(), level_history(inp.plays()))
+
+
+# ------------------------------------------------------------------ reports
+
+
+def duplicate_events_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.duplicate_events_report(Inputs(spark, folder).logs_raw())
+
+
+def late_events_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_events_report(Inputs(spark, folder).logs_raw())
+
+
+def user_attribute_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.user_attribute_drift(Inputs(spark, folder).plays())
+
+
+def users_never_playing(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.users_never_playing(Inputs(spark, folder).logs_raw())
+
+
+def listening_seconds_by_user_day(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.listening_seconds_by_user_day(Inputs(spark, folder).plays())
+
+
+def unmatched_play_keys(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return reports.unmatched_play_keys(inp.plays(), inp.catalog())
+
+
+def near_miss_plays(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return reports.near_miss_plays(inp.plays(), inp.catalog())
+
+
+def discover_files(spark: SparkSession, folder: str) -> DataFrame:
+    return files.discover_files(tables.input_files(spark, folder))
+
+
+def artist_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return components.artist_identity_clusters(Inputs(spark, folder).songs_raw())
+
+
+# ------------------------------------------------------------------ approximate
+
+
+def approx_daily_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_listeners(Inputs(spark, folder).plays())
+
+
+def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_length_quantiles(Inputs(spark, folder).plays())
+
+
+def approx_top_songs(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_songs(Inputs(spark, folder).songplays())
