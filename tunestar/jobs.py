@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.operators import components
-from tunestar.operators.enrich import build_catalog, empty_catalog, enrich, lookup_song_ids
+from tunestar.operators import enrich as E
+from tunestar.operators.enrich import build_catalog, empty_catalog, enrich
 from tunestar.operators.runs import level_history
 from tunestar.plans import analytics, approx, quality, reports
 from tunestar.plans import dimensions as dims
@@ -115,9 +116,9 @@ def enrich_plays_no_match(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(inp.plays(), empty_catalog(spark)).select(*_ENRICHED)
 
 
-def lookup_song_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+def lookup_song_ids(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return lookup_song_ids(inp.plays(), inp.catalog())
+    return E.lookup_song_ids(inp.plays(), inp.catalog())
 
 
 def filter_matched_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -340,3 +341,21 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_songs(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_songs(Inputs(spark, folder).songplays())
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+TABLE_COUNTS_SQL = """
+SELECT 'dim_artists_prior' AS table_name, count(*) AS row_count FROM dim_artists_prior
+UNION ALL SELECT 'dim_songs_prior', count(*) FROM dim_songs_prior
+UNION ALL SELECT 'dim_users_prior', count(*) FROM dim_users_prior
+"""
+
+PREVIEW_USERS_SQL = """
+SELECT user_id, first_name, last_name, gender, level FROM dim_users_prior ORDER BY user_id LIMIT 5
+"""
+
+JOIN_SONGS_ARTISTS_SQL = """
+SELECT s.song_id, s.title, s.artist_id, a.name AS artist_name, a.location, s.year, s.duration
+FROM dim_songs_prior s JOIN dim_artists_prior a ON s.artist_id = a.artist_id
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.operators.top_n import top_n
+from tunestar.plans.plays import VALID_PLAYS_SQL as _PLAYS
 
 PAID = "paid"
 
@@ -146,3 +147,39 @@ def artist_catalog_summary(song_records: DataFrame, artists: DataFrame, songs: D
     return out.select("artist_id", F.coalesce("loaded", F.lit(False)).alias("loaded"), "records",
                       F.coalesce("songs_loaded", F.lit(0)).cast("long").alias("songs_loaded"),
                       F.coalesce("matched_plays", F.lit(0)).cast("long").alias("matched_plays"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+
+TOP_USERS_SQL = _PLAYS + """
+, c AS (SELECT user_id, count(*) AS plays FROM plays GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY plays DESC, user_id) AS INTEGER) AS rank, user_id, plays,
+       CAST(plays AS DOUBLE) / (SELECT count(*) FROM plays) AS share
+FROM c QUALIFY rank <= 20
+"""
+
+PLAYS_BY_HOUR_SQL = _PLAYS + """
+SELECT CAST(hour(start_time) AS INTEGER) AS hour, count(*) AS plays,
+       count(*) FILTER (WHERE level = 'paid') AS paid_plays
+FROM plays GROUP BY 1
+"""
+
+PLAYS_BY_WEEK_LEVEL_SQL = _PLAYS + """
+SELECT CAST(year(start_time) AS INTEGER) AS year, CAST(week(start_time) AS INTEGER) AS week, level,
+       count(*) AS plays, count(DISTINCT user_id) AS listeners
+FROM plays GROUP BY 1, 2, 3
+"""
+
+DAILY_ACTIVE_USERS_SQL = _PLAYS + """
+SELECT CAST(start_time AS DATE) AS play_date, count(DISTINCT user_id) AS listeners,
+       count(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS paid_listeners, count(*) AS plays
+FROM plays GROUP BY 1
+"""
+
+PLAYS_BY_LOCATION_SQL = _PLAYS + """
+SELECT location, count(*) AS plays, count(DISTINCT user_id) AS listeners,
+       CAST(count(*) FILTER (WHERE level = 'paid') AS DOUBLE) / count(*) AS paid_share
+FROM plays GROUP BY location
+"""

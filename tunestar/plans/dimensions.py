@@ -18,7 +18,7 @@ from tunestar.operators.enrich import build_catalog, enrich
 from tunestar.operators.first_row import first_per_group
 from tunestar.operators.first_writer import first_writer_wins
 from tunestar.schemas import ARTISTS, SONGPLAYS, SONGS, USERS
-from tunestar.plans.plays import with_songplay_ids
+from tunestar.plans.plays import VALID_PLAYS_SQL, with_songplay_ids
 
 # ---------------------------------------------------------------- artists, songs
 
@@ -146,3 +146,54 @@ def dimension_inputs(song_records: DataFrame) -> Mapping[str, DataFrame]:
     """artists and songs built from raw song records into an empty warehouse."""
     artists = build_artists(song_records)
     return {"artists": artists, "songs": build_songs(song_records, artists)}
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_FILE_ORDER = ("ts, item_in_session, session_id, level NULLS FIRST, last_name NULLS FIRST, "
+               "first_name NULLS FIRST, gender NULLS FIRST")
+
+BUILD_TIME_SQL = VALID_PLAYS_SQL + """
+SELECT DISTINCT start_time,
+       CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) - 1 AS INTEGER) AS weekday
+FROM plays
+"""
+
+FIRST_PLAY_PER_USER_FILE_SQL = VALID_PLAYS_SQL + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file_path, user_id ORDER BY {_FILE_ORDER}) AS rn,
+         count(*) OVER (PARTITION BY file_path, user_id) AS plays
+  FROM plays)
+SELECT file_path, user_id, ts, first_name, last_name, gender, level, plays FROM ranked WHERE rn = 1
+"""
+
+_USER_DETAILS_SQL = f"""
+, ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY user_id ORDER BY file_path, {_FILE_ORDER}) AS rn_first,
+         row_number() OVER (PARTITION BY user_id ORDER BY file_path DESC, {_FILE_ORDER}) AS rn_last_file,
+         row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, item_in_session DESC,
+                                                        session_id DESC, level DESC NULLS LAST) AS rn_latest
+  FROM plays)
+"""
+
+BUILD_USERS_SQL = VALID_PLAYS_SQL + _USER_DETAILS_SQL + """
+SELECT a.user_id, a.first_name, a.last_name, a.gender, b.level
+FROM ranked a JOIN ranked b ON a.user_id = b.user_id AND b.rn_last_file = 1
+WHERE a.rn_first = 1 AND (a.gender IS NULL OR length(a.gender) <= 1)
+"""
+
+USERS_LATEST_LEVEL_SQL = VALID_PLAYS_SQL + _USER_DETAILS_SQL + """
+SELECT a.user_id, a.first_name, a.last_name, a.gender, b.level
+FROM ranked a JOIN ranked b ON a.user_id = b.user_id AND b.rn_latest = 1
+WHERE a.rn_first = 1 AND (a.gender IS NULL OR length(a.gender) <= 1)
+"""
+
+USERS_BY_GENDER_LEVEL_SQL = VALID_PLAYS_SQL + _USER_DETAILS_SQL + """
+SELECT a.gender, b.level, count(*) AS users
+FROM ranked a JOIN ranked b ON a.user_id = b.user_id AND b.rn_last_file = 1
+WHERE a.rn_first = 1 AND (a.gender IS NULL OR length(a.gender) <= 1)
+GROUP BY a.gender, b.level
+"""

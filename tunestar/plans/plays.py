@@ -84,3 +84,28 @@ def with_songplay_ids(plays: DataFrame) -> DataFrame:
         F.col("file_path").alias("f"), F.col("session_id").alias("s"),
         F.col("item_in_session").alias("i"), F.col("ts").alias("t"),
         F.col("user_id").alias("u"), F.col("occurrence").alias("o")))
+
+
+# Reference SQL (DuckDB dialect) for the valid plays every play-based query starts
+# from; the query constants below and in the other plan modules extend it.
+VALID_PLAYS_SQL = """
+WITH plays AS (
+  SELECT file_path, ts, make_timestamp(ts * 1000) AS start_time,
+         TRY_CAST(userId AS BIGINT) AS user_id,
+         firstName AS first_name, lastName AS last_name, gender, level, location,
+         sessionId AS session_id, itemInSession AS item_in_session,
+         song, artist, length, replace(userAgent, '"', '') AS user_agent
+  FROM log_events
+  WHERE page = 'NextSong' AND regexp_full_match(userId, '[0-9]+')
+    AND TRY_CAST(userId AS BIGINT) IS NOT NULL
+)
+"""
+
+CONFORM_PLAYS_SQL = """
+SELECT file_path, make_timestamp(ts * 1000) AS start_time,
+       CASE WHEN regexp_full_match(userId, '[0-9]+') THEN TRY_CAST(userId AS BIGINT) END AS user_id,
+       firstName AS first_name, lastName AS last_name, gender, level, location,
+       sessionId AS session_id, itemInSession AS item_in_session, song, artist, length,
+       replace(userAgent, '"', '') AS user_agent
+FROM log_events WHERE page = 'NextSong'
+"""

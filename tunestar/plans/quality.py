@@ -152,3 +152,51 @@ def quarantine_counts(rejected_songs: DataFrame, rejected_logs: DataFrame) -> Da
     cols = ["source", "file_path", "rule"]
     both = rejected_songs.select(*cols).unionByName(rejected_logs.select(*cols))
     return both.groupBy(*cols).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHECK_NOT_NULL_SQL = """
+WITH s AS (
+  SELECT 'artists' AS table_name, 'artist_id' AS column_name, file_path, count(*) FILTER (WHERE artist_id IS NULL) AS violations FROM song_records GROUP BY file_path
+  UNION ALL SELECT 'artists', 'name', file_path, count(*) FILTER (WHERE artist_name IS NULL) FROM song_records GROUP BY file_path
+  UNION ALL SELECT 'songs', 'song_id', file_path, count(*) FILTER (WHERE song_id IS NULL) FROM song_records GROUP BY file_path
+  UNION ALL SELECT 'songs', 'title', file_path, count(*) FILTER (WHERE title IS NULL) FROM song_records GROUP BY file_path
+  UNION ALL SELECT 'songs', 'duration', file_path, count(*) FILTER (WHERE duration IS NULL) FROM song_records GROUP BY file_path
+  UNION ALL SELECT 'time', 'start_time', file_path, count(*) FILTER (WHERE ts IS NULL) FROM log_events
+            WHERE page = 'NextSong' AND regexp_full_match(userId, '[0-9]+') AND TRY_CAST(userId AS BIGINT) IS NOT NULL
+            GROUP BY file_path)
+SELECT * FROM s WHERE violations > 0
+"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT song_id, count(*) AS records,
+       count(DISTINCT {'t': title, 'a': artist_id, 'y': year, 'd': duration}) AS versions,
+       min(file_path) AS first_file
+FROM song_records WHERE song_id IS NOT NULL GROUP BY song_id HAVING count(*) > 1
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'title' AS key_column, title AS key_value, count(DISTINCT song_id) AS ids, count(*) AS records
+FROM song_records WHERE title IS NOT NULL GROUP BY title HAVING count(DISTINCT song_id) >= 2
+UNION ALL
+SELECT 'name', artist_name, count(DISTINCT artist_id), count(*)
+FROM song_records WHERE artist_name IS NOT NULL GROUP BY artist_name HAVING count(DISTINCT artist_id) >= 2
+"""
+
+CHECK_RANGES_SQL = """
+SELECT file_path, 'duration' AS rule, duration AS value FROM song_records WHERE duration <= 0
+UNION ALL SELECT file_path, 'latitude', artist_latitude FROM song_records
+          WHERE artist_latitude < -90 OR artist_latitude > 90
+UNION ALL SELECT file_path, 'longitude', artist_longitude FROM song_records
+          WHERE artist_longitude < -180 OR artist_longitude > 180
+"""
+
+CHECK_TYPES_SQL = """
+WITH p AS (SELECT * FROM log_events WHERE page = 'NextSong')
+SELECT 'user_id' AS rule, userId AS raw_value, count(*) AS plays FROM p
+WHERE NOT coalesce(regexp_full_match(userId, '[0-9]+') AND TRY_CAST(userId AS BIGINT) IS NOT NULL, false)
+GROUP BY userId
+UNION ALL
+SELECT 'gender', gender, count(*) FROM p WHERE length(gender) > 1 GROUP BY gender
+"""

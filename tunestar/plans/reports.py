@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_timestamp, file_day, iso_week_year, is_valid_user_id
 from tunestar.operators.enrich import enrich
+from tunestar.plans.plays import VALID_PLAYS_SQL as _PLAYS
 from tunestar.schemas import LOG_RAW
 
 
@@ -112,3 +113,92 @@ def upgrade_events_by_week(log_events: DataFrame, level_runs: DataFrame) -> Data
     return out.select("iso_year", "week", "submit_upgrades", "downgrades",
                       F.coalesce("to_paid", F.lit(0)).cast("long").alias("to_paid"),
                       F.coalesce("to_free", F.lit(0)).cast("long").alias("to_free"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LOG_COLUMNS = ", ".join(LOG_RAW.fieldNames())
+
+DUPLICATE_EVENTS_REPORT_SQL = f"""
+SELECT userId AS user_id_text, sessionId AS session_id, itemInSession AS item_in_session, ts, page,
+       count(*) AS copies, count(DISTINCT file_path) AS files
+FROM log_events GROUP BY {_LOG_COLUMNS} HAVING count(*) >= 2
+"""
+
+LATE_EVENTS_REPORT_SQL = r"""
+WITH e AS (
+  SELECT file_path, CAST(make_timestamp(ts * 1000) AS DATE) AS event_date,
+         TRY_CAST(regexp_extract(file_path, '(\d{4}-\d{2}-\d{2})[^/]*$', 1) AS DATE) AS file_day
+  FROM log_events)
+SELECT file_path, file_day, event_date, count(*) AS events,
+       CAST(date_diff('day', event_date, file_day) AS INTEGER) AS days_late
+FROM e WHERE event_date IS DISTINCT FROM file_day
+GROUP BY file_path, file_day, event_date
+"""
+
+USER_ATTRIBUTE_DRIFT_SQL = _PLAYS + """
+, d AS (
+  SELECT user_id,
+         count(DISTINCT first_name) + max(CASE WHEN first_name IS NULL THEN 1 ELSE 0 END) AS first_names,
+         count(DISTINCT last_name) + max(CASE WHEN last_name IS NULL THEN 1 ELSE 0 END) AS last_names,
+         count(DISTINCT gender) + max(CASE WHEN gender IS NULL THEN 1 ELSE 0 END) AS genders,
+         count(DISTINCT level) + max(CASE WHEN level IS NULL THEN 1 ELSE 0 END) AS levels,
+         count(*) AS plays
+  FROM plays GROUP BY user_id)
+SELECT user_id, CAST(first_names AS BIGINT) AS first_names, CAST(last_names AS BIGINT) AS last_names,
+       CAST(genders AS BIGINT) AS genders, CAST(levels AS BIGINT) AS levels, plays
+FROM d WHERE first_names > 1 OR last_names > 1 OR genders > 1 OR levels > 1
+"""
+
+USERS_NEVER_PLAYING_SQL = """
+SELECT TRY_CAST(userId AS BIGINT) AS user_id, count(*) AS events, count(DISTINCT page) AS pages,
+       make_timestamp(max(ts) * 1000) AS last_seen
+FROM log_events
+WHERE regexp_full_match(userId, '[0-9]+') AND TRY_CAST(userId AS BIGINT) IS NOT NULL
+GROUP BY 1
+HAVING max(CASE WHEN page = 'NextSong' THEN 1 ELSE 0 END) = 0
+"""
+
+LISTENING_SECONDS_BY_USER_DAY_SQL = _PLAYS + """
+SELECT user_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays,
+       coalesce(sum(length), 0.0) AS seconds
+FROM plays GROUP BY 1, 2
+"""
+
+_LEVEL_RUNS_SQL = """
+, o AS (
+  SELECT user_id, level, start_time,
+         lag(level) OVER (PARTITION BY user_id ORDER BY ts, item_in_session, session_id, level) AS prev,
+         ts, item_in_session, session_id
+  FROM plays)
+, r AS (
+  SELECT *, sum(CASE WHEN prev IS NOT DISTINCT FROM level THEN 0 ELSE 1 END)
+              OVER (PARTITION BY user_id ORDER BY ts, item_in_session, session_id, level
+                    ROWS UNBOUNDED PRECEDING) AS run
+  FROM o)
+, g AS (SELECT user_id, run, any_value(level) AS level, min(start_time) AS valid_from, count(*) AS plays
+        FROM r GROUP BY user_id, run)
+, h AS (SELECT user_id, level, valid_from, plays,
+               lag(level) OVER (PARTITION BY user_id ORDER BY run) AS prev_level,
+               lead(valid_from) OVER (PARTITION BY user_id ORDER BY run) AS valid_to
+        FROM g)
+"""
+
+USERS_LEVEL_HISTORY_SQL = _PLAYS + _LEVEL_RUNS_SQL + """
+SELECT user_id, level, valid_from, valid_to, plays FROM h
+"""
+
+UPGRADE_EVENTS_BY_WEEK_SQL = _PLAYS + _LEVEL_RUNS_SQL + """
+, ev AS (SELECT make_timestamp(ts * 1000) AS t, page FROM log_events)
+, a AS (SELECT CAST(isoyear(t) AS INTEGER) AS iso_year, CAST(week(t) AS INTEGER) AS week,
+               count(*) FILTER (WHERE page = 'Submit Upgrade') AS submit_upgrades,
+               count(*) FILTER (WHERE page = 'Downgrade') AS downgrades
+        FROM ev GROUP BY 1, 2)
+, c AS (SELECT CAST(isoyear(valid_from) AS INTEGER) AS iso_year, CAST(week(valid_from) AS INTEGER) AS week,
+               count(*) FILTER (WHERE level = 'paid' AND prev_level = 'free') AS to_paid,
+               count(*) FILTER (WHERE level = 'free' AND prev_level = 'paid') AS to_free
+        FROM h GROUP BY 1, 2)
+SELECT a.iso_year, a.week, a.submit_upgrades, a.downgrades,
+       coalesce(c.to_paid, 0) AS to_paid, coalesce(c.to_free, 0) AS to_free
+FROM a LEFT JOIN c USING (iso_year, week)
+"""
