@@ -15,10 +15,14 @@ from tunestar.operators import components
 from tunestar.operators import enrich as E
 from tunestar.operators.enrich import build_catalog, empty_catalog, enrich
 from tunestar.operators.runs import level_history
+from tunestar.operators.upsert import upsert
 from tunestar.plans import analytics, approx, quality, reports
 from tunestar.plans import dimensions as dims
 from tunestar.plans import plays as P
+from tunestar.plans import pipeline
+from tunestar.session import new_work_dir
 from tunestar.sources import files, tables
+from tunestar.sources.warehouse import Warehouse
 
 # ------------------------------------------------------------------ shared inputs
 
@@ -359,3 +363,69 @@ JOIN_SONGS_ARTISTS_SQL = """
 SELECT s.song_id, s.title, s.artist_id, a.name AS artist_name, a.location, s.year, s.duration
 FROM dim_songs_prior s JOIN dim_artists_prior a ON s.artist_id = a.artist_id
 """
+
+
+# ------------------------------------------------------------------ merges into existing tables
+
+
+def merge_artists_into_prior(spark: SparkSession, folder: str) -> DataFrame:
+    prior = tables.prior_artists(spark, folder)
+    new = dims.build_artists(tables.song_records(spark, folder), existing=prior)
+    return prior.select(*new.columns).unionByName(new)
+
+
+def merge_songs_into_prior(spark: SparkSession, folder: str) -> DataFrame:
+    artists = merge_artists_into_prior(spark, folder)
+    prior = tables.prior_songs(spark, folder).select(
+        "song_id", "title", "artist_id", F.col("year").cast("int").alias("year"), "duration")
+    new = dims.build_songs(tables.song_records(spark, folder), artists, existing=prior)
+    return prior.unionByName(new)
+
+
+def upsert_users_into_prior(spark: SparkSession, folder: str) -> DataFrame:
+    prior = tables.prior_users(spark, folder)
+    incoming = dims.users_before_quarantine(Inputs(spark, folder).plays())
+    return upsert(prior, incoming, "user_id", ["level"], reject_new=dims.gender_too_long())
+
+
+# ------------------------------------------------------------------ warehouse loads
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, new_work_dir(spark, purpose))
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """New song and log rows applied to a warehouse seeded with the prior dimensions."""
+    wh = _warehouse(spark, "incremental")
+    pipeline.seed_warehouse(wh, tables.prior_artists(spark, folder), tables.prior_songs(spark, folder),
+                            tables.prior_users(spark, folder))
+    return pipeline.incremental_load(wh, tables.song_records(spark, folder), tables.log_events(spark, folder))
+
+
+def replay_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The full load run twice without a reset; counts after the second run."""
+    wh = _warehouse(spark, "replay")
+    wh.reset()
+    songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
+    pipeline.load_all(wh, songs, logs)
+    pipeline.load_all(wh, songs, logs)
+    return wh.counts()
+
+
+def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
+    """A load stopped after the dimensions and part of the facts, then retried without reset."""
+    wh = _warehouse(spark, "resume")
+    wh.reset()
+    songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
+    pipeline.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
+    first_file = logs.agg(F.min("file_path")).first()[0]
+    if first_file is not None:
+        pipeline.Loader(wh).load_logs(logs.where(F.col("file_path") == first_file), steps=("songplays",))
+    pipeline.load_all(wh, songs, logs)
+    return wh.counts()
+
+
+def write_songplays_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    facts = Inputs(spark, folder).songplays()
+    return pipeline.export_songplays_by_month(facts, new_work_dir(spark, "songplays-by-month"))

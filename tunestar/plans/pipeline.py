@@ -1,0 +1,164 @@
+"""Warehouse loads: full, incremental and repeatable.
+
+The load order is the reference order of a star schema: artists, then songs
+(which point at artists), then time and users, then the songplays fact. Every
+step is repeatable, so a load interrupted at any point converges when run again
+without a reset, and a second run over the same input changes nothing:
+
+* artists and songs: insert-if-absent on every unique key (first writer wins);
+* time: insert timestamps not yet present;
+* users: type-1 upsert of ``level`` (rewritten as a new snapshot of the table);
+* songplays: insert rows whose repeatable id is not yet present.
+
+Rejected raw rows are written, with their rule, to a quarantine folder beside
+the tables instead of stopping the load at the first bad row.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunestar.operators.enrich import build_catalog
+from tunestar.operators.upsert import upsert
+from tunestar.plans import dimensions as dims
+from tunestar.plans import quality
+from tunestar.plans.plays import valid_plays
+from tunestar.schemas import USERS
+from tunestar.session import cut_lineage
+from tunestar.sources.files import read_log_files, read_song_files
+from tunestar.sources.warehouse import SnapshotFolder, Warehouse
+
+STEPS = ("artists", "songs", "time", "users", "songplays")
+
+
+@dataclass
+class Loader:
+    """Loads raw DataFrames into a :class:`Warehouse`."""
+
+    warehouse: Warehouse
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.warehouse.spark
+
+    def _quarantine(self, name: str) -> SnapshotFolder:
+        return SnapshotFolder(self.spark, f"{self.warehouse.root}/_quarantine/{name}")
+
+    def quarantined_users(self) -> DataFrame:
+        """Users set aside because their first play carried an over-long gender.
+
+        Remembered across loads, so a user rejected on first sight stays out
+        even when a later file shows a valid gender, as a single load would.
+        """
+        return self._quarantine("users").read_all(USERS.schema).select("user_id")
+
+    def load_songs(self, song_records: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
+        wh = self.warehouse
+        if "artists" in steps:
+            new_artists = cut_lineage(dims.build_artists(song_records, existing=wh.read("artists")))
+            wh.append("artists", new_artists)
+        artists = wh.read("artists")
+        if "songs" in steps:
+            new_songs = cut_lineage(dims.build_songs(song_records, artists, existing=wh.read("songs")))
+            wh.append("songs", new_songs)
+            self._quarantine("song_records").append(quality.rejected_song_records(song_records, artists))
+
+    def load_logs(self, log_events: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
+        wh = self.warehouse
+        plays = valid_plays(log_events)
+        if "time" in steps:
+            times = dims.build_time(plays).join(wh.read("time").select("start_time"), "start_time", "left_anti")
+            wh.append("time", times)
+        if "users" in steps:
+            incoming = dims.users_before_quarantine(plays)
+            held = self.quarantined_users()
+            incoming = incoming.join(held, "user_id", "left_anti")
+            current = wh.read("users")
+            new_long = (incoming.join(current.select("user_id"), "user_id", "left_anti")
+                        .where(dims.gender_too_long()))
+            merged = cut_lineage(upsert(current, incoming, "user_id", ["level"],
+                                        reject_new=dims.gender_too_long()))
+            wh.replace("users", merged)
+            self._quarantine("users").append(new_long.select(*USERS.columns))
+        if "songplays" in steps:
+            catalog = build_catalog(wh.read("songs"), wh.read("artists"))
+            facts = dims.songplays_from(plays, catalog)
+            fresh = cut_lineage(facts.join(wh.read("songplays").select("songplay_id"), "songplay_id",
+                                           "left_anti"))
+            wh.append("songplays", fresh)
+            self._quarantine("log_events").append(quality.rejected_log_events(log_events))
+
+
+def run_etl(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
+    """Full load from JSON files under ``input_root`` into an emptied warehouse.
+
+    Returns the row count of each table.
+    """
+    wh = Warehouse(spark, warehouse_root)
+    wh.reset()
+    load_all(wh, read_song_files(spark, f"{input_root}/song_data"),
+             read_log_files(spark, f"{input_root}/log_data"))
+    return wh.counts()
+
+
+def load_all(wh: Warehouse, song_records: DataFrame, log_events: DataFrame,
+             steps: tuple[str, ...] = STEPS) -> None:
+    """Songs, then logs, into an existing warehouse (no reset)."""
+    loader = Loader(wh)
+    loader.load_songs(song_records, steps)
+    loader.load_logs(log_events, steps)
+
+
+def load_song_data(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
+    """Load song files into an emptied warehouse; returns the songs table."""
+    wh = Warehouse(spark, warehouse_root)
+    wh.reset()
+    Loader(wh).load_songs(read_song_files(spark, f"{input_root}/song_data"))
+    return wh.read("songs")
+
+
+def load_log_data(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
+    """Load log files into a warehouse whose songs are loaded; returns the fact rows without ids."""
+    wh = Warehouse(spark, warehouse_root)
+    Loader(wh).load_logs(read_log_files(spark, f"{input_root}/log_data"))
+    return wh.read("songplays").drop("songplay_id")
+
+
+def incremental_load(wh: Warehouse, song_records: DataFrame, log_events: DataFrame) -> DataFrame:
+    """Apply new raw rows to a warehouse that already holds earlier loads.
+
+    Returns the fact rows this load appended (without ids).
+    """
+    before = {p for p in wh.visible_paths("songplays")}
+    load_all(wh, song_records, log_events)
+    added = [p for p in wh.visible_paths("songplays") if p not in before]
+    spec = wh.spec("songplays")
+    if not added:
+        return wh.spark.createDataFrame([], spec.schema).drop("songplay_id")
+    return wh.spark.read.schema(spec.schema).parquet(*added).drop("songplay_id")
+
+
+def seed_warehouse(wh: Warehouse, artists: DataFrame, songs: DataFrame, users: DataFrame) -> None:
+    """Start a warehouse from existing dimension tables (time and songplays empty)."""
+    wh.reset()
+    wh.append("artists", artists.select(*wh.spec("artists").columns))
+    wh.append("songs", songs.select("song_id", "title", "artist_id", F.col("year").cast("int").alias("year"),
+                                    "duration"))
+    wh.replace("users", users.select(*wh.spec("users").columns))
+
+
+def export_songplays_by_month(songplays: DataFrame, out_root: str) -> DataFrame:
+    """Write the fact table into year=/month= folders as a new complete snapshot.
+
+    Later date-bounded reads prune to the folders they need. A rewrite becomes
+    the new snapshot, so rereading never sees two copies. Returns one row per
+    folder written with its row count (read from the partition values only).
+    """
+    by_month = songplays.withColumn("year", F.year("start_time").cast("int")) \
+                        .withColumn("month", F.month("start_time").cast("int"))
+    folder = SnapshotFolder(songplays.sparkSession, out_root)
+    folder.write(by_month, partition_by=("year", "month"))
+    return folder.read().groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
