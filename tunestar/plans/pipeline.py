@@ -28,7 +28,7 @@ from tunestar.plans import quality
 from tunestar.plans.plays import valid_plays
 from tunestar.schemas import USERS
 from tunestar.session import cut_lineage
-from tunestar.sources.files import read_log_files, read_song_files
+from tunestar.sources.files import read_log_files, read_song_files, stage
 from tunestar.sources.warehouse import SnapshotFolder, Warehouse
 
 STEPS = ("artists", "songs", "time", "users", "songplays")
@@ -162,3 +162,13 @@ def export_songplays_by_month(songplays: DataFrame, out_root: str) -> DataFrame:
     folder = SnapshotFolder(songplays.sparkSession, out_root)
     folder.write(by_month, partition_by=("year", "month"))
     return folder.read().groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stage_song_records(spark: SparkSession, input_root: str, staging_dir: str) -> DataFrame:
+    """Read every song file under ``input_root/song_data`` into a Parquet staging table."""
+    return stage(read_song_files(spark, f"{input_root}/song_data"), staging_dir)
+
+
+def stage_log_events(spark: SparkSession, input_root: str, staging_dir: str) -> DataFrame:
+    """Read every day file under ``input_root/log_data`` into a Parquet staging table."""
+    return stage(read_log_files(spark, f"{input_root}/log_data"), staging_dir)
