@@ -1,0 +1,83 @@
+"""Full, repeated, interrupted and incremental loads over the raw tables."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from tunestar import jobs
+from tunestar.plans import pipeline
+from tunestar.plans import dimensions as dims
+from tunestar.sources import tables
+from tunestar.sources.warehouse import Warehouse
+
+FOLDER = "sf0.001"
+
+
+def _rows(df, drop=()):
+    return sorted((tuple(r) for r in df.drop(*drop).collect()), key=repr)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, data_root):
+    from tunestar.session import new_work_dir
+    folder = f"{data_root}/{FOLDER}"
+    wh = Warehouse(spark, new_work_dir(spark, "pipeline-test"))
+    wh.reset()
+    songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
+    pipeline.load_all(wh, songs, logs)
+    return wh, folder, songs, logs
+
+
+def test_full_load_equals_builds(spark, loaded):
+    wh, folder, _, _ = loaded
+    inp = jobs.Inputs(spark, folder)
+    assert _rows(wh.read("artists")) == _rows(inp.artists())
+    assert _rows(wh.read("songs")) == _rows(inp.songs())
+    assert _rows(wh.read("time")) == _rows(dims.build_time(inp.plays()))
+    assert _rows(wh.read("users")) == _rows(dims.build_users(inp.plays()))
+    assert _rows(wh.read("songplays")) == _rows(inp.songplays())
+
+
+def test_second_run_changes_nothing(spark, loaded):
+    wh, _, songs, logs = loaded
+    before = {t: _rows(wh.read(t)) for t in pipeline.STEPS}
+    pipeline.load_all(wh, songs, logs)
+    assert {t: _rows(wh.read(t)) for t in pipeline.STEPS} == before
+
+
+def test_interrupted_load_converges(spark, data_root, scratch):
+    folder = f"{data_root}/{FOLDER}"
+    songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
+    wh = Warehouse(spark, scratch)
+    wh.reset()
+    pipeline.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
+    first = logs.agg(F.min("file_path")).first()[0]
+    pipeline.Loader(wh).load_logs(logs.where(F.col("file_path") == first), steps=("songplays",))
+    pipeline.load_all(wh, songs, logs)
+    assert _rows(wh.read("songplays")) == _rows(jobs.Inputs(spark, folder).songplays())
+    counts = {r.table_name: r.row_count for r in wh.counts().collect()}
+    assert counts == {r.table_name: r.row_count for r in jobs.replay_load(spark, folder).collect()}
+
+
+def test_incremental_load_keeps_prior_rows(spark, data_root):
+    folder = f"{data_root}/{FOLDER}"
+    appended = jobs.incremental_load(spark, folder)
+    assert appended.count() == jobs.Inputs(spark, folder).plays().count()
+    merged = jobs.merge_artists_into_prior(spark, folder)
+    prior = tables.prior_artists(spark, folder)
+    assert prior.exceptAll(merged).count() == 0
+    assert merged.groupBy("name").count().where("count > 1").count() == 0
+    songs = jobs.merge_songs_into_prior(spark, folder)
+    assert songs.groupBy("title").count().where("count > 1").count() == 0
+    assert songs.join(merged, "artist_id", "left_anti").where(F.col("artist_id").isNotNull()).count() == 0
+
+
+def test_monthly_export_round_trips(spark, data_root, scratch):
+    folder = f"{data_root}/{FOLDER}"
+    facts = jobs.Inputs(spark, folder).songplays()
+    counts = pipeline.export_songplays_by_month(facts, f"{scratch}/by_month")
+    again = pipeline.export_songplays_by_month(facts, f"{scratch}/by_month")
+    assert _rows(counts) == _rows(again)
+    assert sum(r.rows for r in again.collect()) == facts.count()
+    from tunestar.sources.warehouse import SnapshotFolder
+    back = SnapshotFolder(spark, f"{scratch}/by_month").read().drop("year", "month")
+    assert _rows(back) == _rows(facts)
