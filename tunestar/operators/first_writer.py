@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from tunestar.session import cut_lineage
 
 _ORD = "_fw_order"
+_STATUS = "_fw_status"
+_WIN, _LOST, _OPEN = "accepted", "skipped", "open"
 
 
 def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -51,21 +53,13 @@ def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequenc
         undecided = undecided.join(values.select(F.col(values.columns[0]).alias(key)),
                                    on=key, how="left_anti")
     undecided = undecided.withColumn(_ORD, F.struct(*order, *keys, *rest))
-    undecided = cut_lineage(undecided)
 
     accepted: list[DataFrame] = []
     for _ in range(max_rounds):
-        winners = undecided
-        for key in keys:
-            first = undecided.groupBy(key).agg(F.min(_ORD).alias("_first"))
-            winners = winners.join(first, on=key).where(F.col(_ORD) == F.col("_first")).drop("_first")
-        winners = cut_lineage(winners)
-        accepted.append(winners)
-        remaining = undecided
-        for key in keys:
-            remaining = remaining.join(winners.select(key), on=key, how="left_anti")
-        undecided = cut_lineage(remaining)
-        if undecided.isEmpty():
+        decided = cut_lineage(_decide_round(undecided, keys), "first-writer")
+        accepted.append(decided.where(F.col(_STATUS) == _WIN))
+        undecided = decided.where(F.col(_STATUS) == _OPEN).drop(_STATUS)
+        if undecided.count() == 0:
             break
     else:
         raise RuntimeError("first_writer_wins did not converge within max_rounds")
@@ -74,3 +68,24 @@ def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequenc
     for part in accepted[1:]:
         out = out.unionByName(part)
     return out.select(*cols)
+
+
+def _decide_round(undecided: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One round as a single plan: winners, rows they defeat (dropped), rows left open.
+
+    A winner is first (smallest order) in every one of its key groups; a row
+    that is not a winner but shares a key value with one loses for good.
+    """
+    flagged = undecided
+    for i, key in enumerate(keys):
+        first = undecided.groupBy(key).agg(F.min(_ORD).alias(f"_first{i}"))
+        flagged = flagged.join(first, on=key)
+    win = reduce(and_, [F.col(_ORD) == F.col(f"_first{i}") for i in range(len(keys))])
+    flagged = flagged.withColumn("_win", win)
+    for i, key in enumerate(keys):
+        beaten = flagged.groupBy(key).agg(F.max("_win").alias(f"_beaten{i}"))
+        flagged = flagged.join(beaten, on=key)
+    lost = reduce(or_, [F.col(f"_beaten{i}") for i in range(len(keys))])
+    status = F.when(F.col("_win"), F.lit(_WIN)).when(lost, F.lit(_LOST)).otherwise(F.lit(_OPEN))
+    return (flagged.withColumn(_STATUS, status).where(F.col(_STATUS) != _LOST)
+            .select(*undecided.columns, _STATUS))

@@ -77,11 +77,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tunestar-work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder and return it.
+def cut_lineage(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared folder and return it read back.
 
     Iterative operators call this between rounds so plans stay short and a lost
-    executor does not force recomputation from the raw input.
+    executor does not force recomputation from the raw input. A table write is
+    one job (a reliable RDD checkpoint recomputes its input in a second job), and
+    the read-back carries real sizes for the adaptive planner's join choices.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
