@@ -92,6 +92,19 @@ class Loader:
             self._quarantine("log_events").append(quality.rejected_log_events(log_events))
 
 
+def staged_songs(wh: Warehouse, input_root: str) -> DataFrame:
+    """Song files parsed once into a Parquet staging copy beside the warehouse.
+
+    One song per file means the tree can hold millions of small files; listing
+    and parsing them once, instead of once per load step, dominates load time.
+    """
+    return cut_lineage(read_song_files(wh.spark, f"{input_root}/song_data"), "staging-songs")
+
+
+def staged_logs(wh: Warehouse, input_root: str) -> DataFrame:
+    return cut_lineage(read_log_files(wh.spark, f"{input_root}/log_data"), "staging-logs")
+
+
 def run_etl(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
     """Full load from JSON files under ``input_root`` into an emptied warehouse.
 
@@ -99,8 +112,7 @@ def run_etl(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFr
     """
     wh = Warehouse(spark, warehouse_root)
     wh.reset()
-    load_all(wh, read_song_files(spark, f"{input_root}/song_data"),
-             read_log_files(spark, f"{input_root}/log_data"))
+    load_all(wh, staged_songs(wh, input_root), staged_logs(wh, input_root))
     return wh.counts()
 
 
@@ -116,14 +128,14 @@ def load_song_data(spark: SparkSession, input_root: str, warehouse_root: str) ->
     """Load song files into an emptied warehouse; returns the songs table."""
     wh = Warehouse(spark, warehouse_root)
     wh.reset()
-    Loader(wh).load_songs(read_song_files(spark, f"{input_root}/song_data"))
+    Loader(wh).load_songs(staged_songs(wh, input_root))
     return wh.read("songs")
 
 
 def load_log_data(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
     """Load log files into a warehouse whose songs are loaded; returns the fact rows without ids."""
     wh = Warehouse(spark, warehouse_root)
-    Loader(wh).load_logs(read_log_files(spark, f"{input_root}/log_data"))
+    Loader(wh).load_logs(staged_logs(wh, input_root))
     return wh.read("songplays").drop("songplay_id")
 
 
