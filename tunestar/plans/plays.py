@@ -22,11 +22,12 @@ PLAY_PAGE = "NextSong"
 
 
 def is_play() -> Column:
-    return F.coalesce(F.col("page") == F.lit(PLAY_PAGE), F.lit(False))
+    """``page = 'NextSong'``; a plain comparison so Parquet scans can skip row groups."""
+    return F.col("page") == F.lit(PLAY_PAGE)
 
 
 def is_valid_play() -> Column:
-    return is_play() & is_valid_user_id("userId")
+    return is_play() & F.col("userId").isNotNull() & is_valid_user_id("userId")
 
 
 def conform_plays(log_events: DataFrame) -> DataFrame:
