@@ -47,12 +47,18 @@ def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequenc
     cols = candidates.columns
     rest = [c for c in cols if c not in order and c not in keys]
     undecided = candidates.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
-    # Identical rows behave as one row: the second copy always loses on its keys.
-    undecided = undecided.dropDuplicates(cols)
     for key, values in (taken or {}).items():
         undecided = undecided.join(values.select(F.col(values.columns[0]).alias(key)),
                                    on=key, how="left_anti")
-    undecided = undecided.withColumn(_ORD, F.struct(*order, *keys, *rest))
+    # Only the first row of each exact key combination can ever be accepted: a
+    # later copy shares every key with it and loses to it or to whatever beat it.
+    # Reducing to that row is a map-side-combined aggregation, so a combination
+    # repeated in a large share of the rows shrinks before any join.
+    non_keys = [c for c in cols if c not in keys]
+    first = F.min(F.struct(F.struct(*order, *rest).alias("_o"), *[F.col(c) for c in non_keys]))
+    undecided = (undecided.groupBy(*keys).agg(first.alias("_r"))
+                 .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in non_keys])
+                 .withColumn(_ORD, F.struct(*order, *keys, *rest)))
 
     accepted: list[DataFrame] = []
     for _ in range(max_rounds):
