@@ -47,3 +47,9 @@ def test_file_day_and_ids(spark):
         uuid_from_columns(F.col("x"), F.col("y")).alias("id"))
     got = [r[0] for r in ids.collect()]
     assert len(set(got)) == 3 and all(len(i) == 36 for i in got)
+
+
+def test_millisecond_spans_ignore_daylight_saving(spark):
+    from tunestar.functions import ntz_diff_ms
+    df = spark.sql("SELECT timestamp_ntz'2019-03-10 00:06:37.905' AS a, timestamp_ntz'2019-03-10 02:50:18.684' AS b")
+    assert df.select(ntz_diff_ms("b", "a")).first()[0] == 9820779

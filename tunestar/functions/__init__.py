@@ -6,6 +6,7 @@ from tunestar.functions.columns import (  # re-exported for callers
     file_day,
     is_valid_user_id,
     iso_week_year,
+    ntz_diff_ms,
     strip_double_quotes,
     user_id_or_null,
     uuid_from_columns,
@@ -18,6 +19,7 @@ __all__ = [
     "file_day",
     "is_valid_user_id",
     "iso_week_year",
+    "ntz_diff_ms",
     "strip_double_quotes",
     "user_id_or_null",
     "uuid_from_columns",

@@ -84,3 +84,15 @@ def file_day(path: Column | str) -> Column:
     col = F.col(path) if isinstance(path, str) else path
     text = F.regexp_extract(col, r"(\d{4}-\d{2}-\d{2})[^/]*$", 1)
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def ntz_diff_ms(end: Column | str, start: Column | str) -> Column:
+    """Milliseconds from ``start`` to ``end`` (zoneless timestamps), never zone-dependent.
+
+    Subtracting two zoneless timestamps gives an exact day-time interval;
+    ``timestamp_diff`` on zoneless values would follow the session time zone's
+    daylight-saving shifts.
+    """
+    e = F.col(end) if isinstance(end, str) else end
+    s = F.col(start) if isinstance(start, str) else start
+    return F.round((e - s).cast("decimal(28,6)") * 1000).cast("long")

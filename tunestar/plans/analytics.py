@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.functions import ntz_diff_ms
 from tunestar.operators.top_n import top_n
 from tunestar.plans.plays import VALID_PLAYS_SQL as _PLAYS
 
@@ -92,9 +93,8 @@ def session_summary(songplays: DataFrame) -> DataFrame:
         F.min("start_time").alias("started"),
         F.max("start_time").alias("ended"),
         F.count_distinct("song_id").alias("distinct_songs"))
-    span = F.timestamp_diff("MILLISECOND", F.col("started"), F.col("ended"))
     return out.select("user_id", "session_id", "plays", "started", "ended",
-                      span.cast("long").alias("span_ms"), "distinct_songs")
+                      ntz_diff_ms("ended", "started").alias("span_ms"), "distinct_songs")
 
 
 def plays_by_location(songplays: DataFrame) -> DataFrame:
