@@ -324,6 +324,10 @@ def near_miss_plays(spark: SparkSession, folder: str) -> DataFrame:
     return reports.near_miss_plays(inp.plays(), inp.catalog())
 
 
+def artist_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.artist_spelling_variants(Inputs(spark, folder).songs_raw())
+
+
 def discover_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.discover_files(tables.input_files(spark, folder))
 

@@ -95,6 +95,27 @@ def near_miss_plays(plays: DataFrame, catalog: DataFrame, tolerance: float = 0.0
     return pairs.select("song", "artist", "length", "song_id", "plays")
 
 
+# A trailing guest credit such as " feat. X", " ft X" or " featuring X".
+GUEST_CREDIT = r" +(feat\.?|ft\.?|featuring) .*$"
+
+
+def artist_spelling_variants(song_records: DataFrame) -> DataFrame:
+    """Artist names that differ only by case, outer blanks or a trailing guest credit.
+
+    The warehouse compares names exactly, so such spellings load as separate
+    artists or are skipped under a new id; this groups them for review: one row
+    per base name (lower-cased, trimmed, guest credit removed) carried by at
+    least two exact spellings, with the spellings, ids and records behind it.
+    """
+    base = F.regexp_replace(F.lower(F.trim(F.col("artist_name"))), GUEST_CREDIT, "")
+    return (song_records.where(F.col("artist_name").isNotNull() & F.col("artist_id").isNotNull())
+            .groupBy(base.alias("base_name"))
+            .agg(F.count_distinct("artist_name").alias("spellings"),
+                 F.count_distinct("artist_id").alias("artist_ids"),
+                 F.count(F.lit(1)).alias("records"))
+            .where(F.col("spellings") >= 2))
+
+
 def upgrade_events_by_week(log_events: DataFrame, level_runs: DataFrame) -> DataFrame:
     """Upgrade and downgrade actions per ISO week, with users whose played level changed."""
     ev = log_events.select(epoch_ms_to_timestamp("ts").alias("t"), "page")
@@ -165,6 +186,13 @@ SELECT user_id, CAST(start_time AS DATE) AS play_date, count(*) AS plays,
 FROM plays GROUP BY 1, 2
 """
 
+ARTIST_SPELLING_VARIANTS_SQL = r"""
+SELECT regexp_replace(lower(trim(artist_name)), ' +(feat\.?|ft\.?|featuring) .*$', '') AS base_name,
+       count(DISTINCT artist_name) AS spellings, count(DISTINCT artist_id) AS artist_ids, count(*) AS records
+FROM song_records WHERE artist_name IS NOT NULL AND artist_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT artist_name) >= 2
+"""
+
 _LEVEL_RUNS_SQL = """
 , o AS (
   SELECT user_id, level, start_time,
