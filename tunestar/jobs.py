@@ -22,7 +22,7 @@ from tunestar.plans import plays as P
 from tunestar.plans import pipeline
 from tunestar.session import new_work_dir
 from tunestar.sources import files, tables
-from tunestar.sources.warehouse import Warehouse
+from tunestar.sources.warehouse import SnapshotFolder, Warehouse
 
 # ------------------------------------------------------------------ shared inputs
 
@@ -208,9 +208,14 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every rejected raw row with its rule to a quarantine folder; count them per file and rule."""
     inp = Inputs(spark, folder)
-    return quality.quarantine_counts(quality.rejected_song_records(inp.songs_raw(), inp.artists()),
-                                     quality.rejected_log_events(inp.logs_raw()))
+    root = new_work_dir(spark, "quarantine")
+    songs = SnapshotFolder(spark, f"{root}/song_records")
+    logs = SnapshotFolder(spark, f"{root}/log_events")
+    songs.write(quality.rejected_song_records(inp.songs_raw(), inp.artists()))
+    logs.write(quality.rejected_log_events(inp.logs_raw()))
+    return quality.quarantine_counts(songs.read(), logs.read())
 
 
 # ------------------------------------------------------------------ analytics
