@@ -57,13 +57,13 @@ class Loader:
 
     def load_songs(self, song_records: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
         wh = self.warehouse
+        # Each step reads the commits listed when its plan is built and writes a
+        # new commit, so no step ever reads its own output.
         if "artists" in steps:
-            new_artists = cut_lineage(dims.build_artists(song_records, existing=wh.read("artists")))
-            wh.append("artists", new_artists)
+            wh.append("artists", dims.build_artists(song_records, existing=wh.read("artists")))
         artists = wh.read("artists")
         if "songs" in steps:
-            new_songs = cut_lineage(dims.build_songs(song_records, artists, existing=wh.read("songs")))
-            wh.append("songs", new_songs)
+            wh.append("songs", dims.build_songs(song_records, artists, existing=wh.read("songs")))
             self._quarantine("song_records").append(quality.rejected_song_records(song_records, artists))
 
     def load_logs(self, log_events: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
@@ -73,21 +73,19 @@ class Loader:
             times = dims.build_time(plays).join(wh.read("time").select("start_time"), "start_time", "left_anti")
             wh.append("time", times)
         if "users" in steps:
-            incoming = dims.users_before_quarantine(plays)
             held = self.quarantined_users()
-            incoming = incoming.join(held, "user_id", "left_anti")
+            incoming = cut_lineage(dims.users_before_quarantine(plays).join(held, "user_id", "left_anti"),
+                                   "incoming-users")
             current = wh.read("users")
             new_long = (incoming.join(current.select("user_id"), "user_id", "left_anti")
                         .where(dims.gender_too_long()))
-            merged = cut_lineage(upsert(current, incoming, "user_id", ["level"],
-                                        reject_new=dims.gender_too_long()))
-            wh.replace("users", merged)
+            wh.replace("users", upsert(current, incoming, "user_id", ["level"],
+                                       reject_new=dims.gender_too_long()))
             self._quarantine("users").append(new_long.select(*USERS.columns))
         if "songplays" in steps:
             catalog = build_catalog(wh.read("songs"), wh.read("artists"))
             facts = dims.songplays_from(plays, catalog)
-            fresh = cut_lineage(facts.join(wh.read("songplays").select("songplay_id"), "songplay_id",
-                                           "left_anti"))
+            fresh = facts.join(wh.read("songplays").select("songplay_id"), "songplay_id", "left_anti")
             wh.append("songplays", fresh)
             self._quarantine("log_events").append(quality.rejected_log_events(log_events))
 
