@@ -8,8 +8,6 @@ itemInSession, sessionId and then their remaining values, so every choice of a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,12 +140,6 @@ def songplays_from(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return enrich(with_songplay_ids(plays), catalog).select(*SONGPLAYS.columns)
 
 
-def dimension_inputs(song_records: DataFrame) -> Mapping[str, DataFrame]:
-    """artists and songs built from raw song records into an empty warehouse."""
-    artists = build_artists(song_records)
-    return {"artists": artists, "songs": build_songs(song_records, artists)}
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _FILE_ORDER = ("ts, item_in_session, session_id, level NULLS FIRST, last_name NULLS FIRST, "
