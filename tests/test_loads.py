@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tunestar import jobs
-from tunestar.plans import pipeline
+from tunestar.plans import loads
 from tunestar.plans import dimensions as dims
 from tunestar.sources import tables
 from tunestar.sources.warehouse import Warehouse
@@ -20,10 +20,10 @@ def _rows(df, drop=()):
 def loaded(spark, data_root):
     from tunestar.session import new_work_dir
     folder = f"{data_root}/{FOLDER}"
-    wh = Warehouse(spark, new_work_dir(spark, "pipeline-test"))
+    wh = Warehouse(spark, new_work_dir(spark, "loads-test"))
     wh.reset()
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
-    pipeline.load_all(wh, songs, logs)
+    loads.load_all(wh, songs, logs)
     return wh, folder, songs, logs
 
 
@@ -39,9 +39,9 @@ def test_full_load_equals_builds(spark, loaded):
 
 def test_second_run_changes_nothing(spark, loaded):
     wh, _, songs, logs = loaded
-    before = {t: _rows(wh.read(t)) for t in pipeline.STEPS}
-    pipeline.load_all(wh, songs, logs)
-    assert {t: _rows(wh.read(t)) for t in pipeline.STEPS} == before
+    before = {t: _rows(wh.read(t)) for t in loads.STEPS}
+    loads.load_all(wh, songs, logs)
+    assert {t: _rows(wh.read(t)) for t in loads.STEPS} == before
 
 
 def test_interrupted_load_converges(spark, data_root, scratch):
@@ -49,10 +49,10 @@ def test_interrupted_load_converges(spark, data_root, scratch):
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
     wh = Warehouse(spark, scratch)
     wh.reset()
-    pipeline.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
+    loads.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
     first = logs.agg(F.min("file_path")).first()[0]
-    pipeline.Loader(wh).load_logs(logs.where(F.col("file_path") == first), steps=("songplays",))
-    pipeline.load_all(wh, songs, logs)
+    loads.Loader(wh).load_logs(logs.where(F.col("file_path") == first), steps=("songplays",))
+    loads.load_all(wh, songs, logs)
     assert _rows(wh.read("songplays")) == _rows(jobs.Inputs(spark, folder).songplays())
     counts = {r.table_name: r.row_count for r in wh.counts().collect()}
     assert counts == {r.table_name: r.row_count for r in jobs.replay_load(spark, folder).collect()}
@@ -74,8 +74,8 @@ def test_incremental_load_keeps_prior_rows(spark, data_root):
 def test_monthly_export_round_trips(spark, data_root, scratch):
     folder = f"{data_root}/{FOLDER}"
     facts = jobs.Inputs(spark, folder).songplays()
-    counts = pipeline.export_songplays_by_month(facts, f"{scratch}/by_month")
-    again = pipeline.export_songplays_by_month(facts, f"{scratch}/by_month")
+    counts = loads.export_songplays_by_month(facts, f"{scratch}/by_month")
+    again = loads.export_songplays_by_month(facts, f"{scratch}/by_month")
     assert _rows(counts) == _rows(again)
     assert sum(r.rows for r in again.collect()) == facts.count()
     from tunestar.sources.warehouse import SnapshotFolder

@@ -19,7 +19,7 @@ from tunestar.operators.upsert import upsert
 from tunestar.plans import analytics, approx, quality, reports
 from tunestar.plans import dimensions as dims
 from tunestar.plans import plays as P
-from tunestar.plans import pipeline
+from tunestar.plans import loads
 from tunestar.session import new_work_dir
 from tunestar.sources import files, tables
 from tunestar.sources.warehouse import SnapshotFolder, Warehouse
@@ -407,9 +407,9 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """New song and log rows applied to a warehouse seeded with the prior dimensions."""
     wh = _warehouse(spark, "incremental")
-    pipeline.seed_warehouse(wh, tables.prior_artists(spark, folder), tables.prior_songs(spark, folder),
+    loads.seed_warehouse(wh, tables.prior_artists(spark, folder), tables.prior_songs(spark, folder),
                             tables.prior_users(spark, folder))
-    return pipeline.incremental_load(wh, tables.song_records(spark, folder), tables.log_events(spark, folder))
+    return loads.incremental_load(wh, tables.song_records(spark, folder), tables.log_events(spark, folder))
 
 
 def replay_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,8 +417,8 @@ def replay_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "replay")
     wh.reset()
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
-    pipeline.load_all(wh, songs, logs)
-    pipeline.load_all(wh, songs, logs)
+    loads.load_all(wh, songs, logs)
+    loads.load_all(wh, songs, logs)
     return wh.counts()
 
 
@@ -427,14 +427,14 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = _warehouse(spark, "resume")
     wh.reset()
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
-    pipeline.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
+    loads.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
     first_file = logs.agg(F.min("file_path")).first()[0]
     if first_file is not None:
-        pipeline.Loader(wh).load_logs(logs.where(F.col("file_path") == first_file), steps=("songplays",))
-    pipeline.load_all(wh, songs, logs)
+        loads.Loader(wh).load_logs(logs.where(F.col("file_path") == first_file), steps=("songplays",))
+    loads.load_all(wh, songs, logs)
     return wh.counts()
 
 
 def write_songplays_by_month(spark: SparkSession, folder: str) -> DataFrame:
     facts = Inputs(spark, folder).songplays()
-    return pipeline.export_songplays_by_month(facts, new_work_dir(spark, "songplays-by-month"))
+    return loads.export_songplays_by_month(facts, new_work_dir(spark, "songplays-by-month"))
