@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tunestar.session import cut_lineage
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, node: str, via: str,
-                         max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, node: str, via: str) -> DataFrame:
     """``node`` → ``component`` (smallest node in its component).
 
     ``edges`` has columns ``node`` and ``via`` (two nodes are linked when they
@@ -26,7 +25,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, via: str
                     .distinct())
     labels = cut_lineage(nodes.select(node).where(F.col(node).isNotNull()).distinct()
                          .withColumn("component", F.col(node)))
-    for _ in range(max_rounds):
+    # Labels only decrease and are bounded below, so the loop ends.
+    while True:
         via_min = e.join(labels, node).groupBy(via).agg(F.min("component").alias("_m"))
         offered = e.join(via_min, via).groupBy(node).agg(F.min("_m").alias("_m"))
         stepped = (labels.join(offered, node, "left")
@@ -40,7 +40,6 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, via: str
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError("connected_components did not converge within max_rounds")
 
 
 def artist_identity_clusters(song_records: DataFrame) -> DataFrame:

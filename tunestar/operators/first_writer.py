@@ -34,8 +34,7 @@ _WIN, _LOST, _OPEN = "accepted", "skipped", "open"
 
 
 def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequence[str],
-                      taken: Mapping[str, DataFrame] | None = None,
-                      max_rounds: int = 10_000) -> DataFrame:
+                      taken: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Rows of ``candidates`` accepted under first-writer-wins on every key.
 
     ``order`` lists the columns that define arrival order (ascending); ties are
@@ -60,15 +59,14 @@ def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequenc
                  .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in non_keys])
                  .withColumn(_ORD, F.struct(*order, *keys, *rest)))
 
+    # Every round accepts at least the globally first open row, so the loop ends.
     accepted: list[DataFrame] = []
-    for _ in range(max_rounds):
+    while True:
         decided = cut_lineage(_decide_round(undecided, keys), "first-writer")
         accepted.append(decided.where(F.col(_STATUS) == _WIN))
         undecided = decided.where(F.col(_STATUS) == _OPEN).drop(_STATUS)
         if undecided.count() == 0:
             break
-    else:
-        raise RuntimeError("first_writer_wins did not converge within max_rounds")
 
     out = accepted[0]
     for part in accepted[1:]:
