@@ -69,9 +69,10 @@ class Loader:
     def load_logs(self, log_events: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
         wh = self.warehouse
         plays = valid_plays(log_events)
+        dates = batch_dates(plays) if ("time" in steps or "songplays" in steps) else None
         if "time" in steps:
-            times = dims.build_time(plays).join(wh.read("time").select("start_time"), "start_time", "left_anti")
-            wh.append("time", times)
+            stored = wh.read("time", dates).select("start_time")
+            wh.append("time", dims.build_time(plays).join(stored, "start_time", "left_anti"))
         if "users" in steps:
             held = self.quarantined_users()
             incoming = cut_lineage(dims.users_before_quarantine(plays).join(held, "user_id", "left_anti"),
@@ -85,8 +86,9 @@ class Loader:
         if "songplays" in steps:
             catalog = build_catalog(wh.read("songs"), wh.read("artists"))
             facts = dims.songplays_from(plays, catalog)
-            fresh = facts.join(wh.read("songplays").select("songplay_id"), "songplay_id", "left_anti")
-            wh.append("songplays", fresh)
+            # A fact's id includes its ts, so a stored copy lies in the same day.
+            stored = wh.read("songplays", dates).select("songplay_id")
+            wh.append("songplays", facts.join(stored, "songplay_id", "left_anti"))
             self._quarantine("log_events").append(quality.rejected_log_events(log_events))
 
 
@@ -103,6 +105,23 @@ def staged_logs(wh: Warehouse, input_root: str) -> DataFrame:
     return cut_lineage(read_log_files(wh.spark, f"{input_root}/log_data"), "staging-logs")
 
 
+MAX_PRUNED_DATES = 100_000
+
+
+def batch_dates(plays: DataFrame) -> list | None:
+    """The distinct play dates of a batch, used to prune stored partitions.
+
+    Bounded by the calendar span of the batch (a day file touches a few days).
+    Above ``MAX_PRUNED_DATES`` the check reads every partition instead, which
+    is slower but just as exact.
+    """
+    rows = (plays.select(F.to_date("start_time").alias("d")).distinct()
+            .limit(MAX_PRUNED_DATES + 1).collect())
+    if len(rows) > MAX_PRUNED_DATES:
+        return None
+    return [r["d"] for r in rows]
+
+
 def run_etl(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
     """Full load from JSON files under ``input_root`` into an emptied warehouse.
 

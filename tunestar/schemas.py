@@ -6,7 +6,7 @@ file cannot change the type of a column for the whole load.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
@@ -59,7 +59,9 @@ class TableSpec:
     unique: tuple[tuple[str, ...], ...] = ()
     not_null: tuple[str, ...] = ()
     foreign_keys: tuple[tuple[str, str, str], ...] = ()  # (column, parent table, parent column)
-    partition_by: tuple[str, ...] = field(default=())
+    # Stored tables partitioned by the date of this timestamp column, in folders
+    # ``start_date=yyyy-MM-dd``; None for unpartitioned tables.
+    date_partition_of: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -104,6 +106,7 @@ TIME = TableSpec(
     ]),
     primary_key=("start_time",),
     not_null=("start_time", "hour", "day", "week", "month", "year", "weekday"),
+    date_partition_of="start_time",
 )
 
 USERS = TableSpec(
@@ -134,6 +137,7 @@ SONGPLAYS = TableSpec(
     primary_key=("songplay_id",), not_null=("songplay_id", "start_time"),
     foreign_keys=(("start_time", "time", "start_time"), ("user_id", "users", "user_id"),
                   ("song_id", "songs", "song_id"), ("artist_id", "artists", "artist_id")),
+    date_partition_of="start_time",
 )
 
 # Parents before children: the order tables are created and loaded in.
