@@ -16,6 +16,7 @@ the tables instead of stopping the load at the first bad row.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,16 +94,19 @@ class Loader:
 
 
 def staged_songs(wh: Warehouse, input_root: str) -> DataFrame:
-    """Song files parsed once into a Parquet staging copy beside the warehouse.
+    """Song files parsed once into a Parquet staging copy under the warehouse root.
 
     One song per file means the tree can hold millions of small files; listing
     and parsing them once, instead of once per load step, dominates load time.
     """
-    return cut_lineage(read_song_files(wh.spark, f"{input_root}/song_data"), "staging-songs")
+    return stage(read_song_files(wh.spark, f"{input_root}/song_data"),
+                 f"{wh.root}/_staging/songs-{uuid.uuid4().hex[:12]}")
 
 
 def staged_logs(wh: Warehouse, input_root: str) -> DataFrame:
-    return cut_lineage(read_log_files(wh.spark, f"{input_root}/log_data"), "staging-logs")
+    """Log files parsed once into a Parquet staging copy under the warehouse root."""
+    return stage(read_log_files(wh.spark, f"{input_root}/log_data"),
+                 f"{wh.root}/_staging/logs-{uuid.uuid4().hex[:12]}")
 
 
 MAX_PRUNED_DATES = 100_000
