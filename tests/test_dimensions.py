@@ -58,3 +58,17 @@ def test_users_quarantine_long_gender(spark, data_root):
     users = jobs.build_users(spark, f"{data_root}/odd")
     assert users.where(F.length("gender") > 1).count() == 0
     assert users.groupBy("user_id").count().where("count > 1").count() == 0
+
+
+def test_copy_numbering_splits_large_groups(spark, monkeypatch):
+    from tunestar.plans import plays as P
+    rows = [("f", 1, 1, 5, 9, "a")] * 7 + [("f", 1, 1, 5, 9, "b")] * 2 + [("g", 1, 1, 5, 9, "a")]
+    df = spark.createDataFrame(rows, "file_path string, session_id long, item_in_session long, ts long, "
+                                     "user_id long, level string")
+    want = sorted((r.file_path, r.level, r.occurrence, r.songplay_id)
+                  for r in P.with_songplay_ids(df).collect())
+    monkeypatch.setattr(P, "COPIES_PER_TASK", 3)
+    got = sorted((r.file_path, r.level, r.occurrence, r.songplay_id) for r in P.with_songplay_ids(df).collect())
+    assert got == want
+    assert [o for f, lv, o, _ in got if f == "f"] == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert len({i for *_, i in got}) == 10
