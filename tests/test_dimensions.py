@@ -67,7 +67,7 @@ def test_copy_numbering_splits_large_groups(spark, monkeypatch):
                                      "user_id long, level string")
     want = sorted((r.file_path, r.level, r.occurrence, r.songplay_id)
                   for r in P.with_songplay_ids(df).collect())
-    monkeypatch.setattr(P, "COPIES_PER_TASK", 3)
+    monkeypatch.setattr(P, "COPIES_PER_CHUNK", 3)
     got = sorted((r.file_path, r.level, r.occurrence, r.songplay_id) for r in P.with_songplay_ids(df).collect())
     assert got == want
     assert [o for f, lv, o, _ in got if f == "f"] == [1, 2, 3, 4, 5, 6, 7, 8, 9]

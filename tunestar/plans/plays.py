@@ -68,8 +68,8 @@ def valid_plays(log_events: DataFrame) -> DataFrame:
 ID_KEY = ["file_path", "session_id", "item_in_session", "ts", "user_id"]
 
 
-# Copies of one event regenerated by a single task; larger groups are split.
-COPIES_PER_TASK = 1_000_000
+# Copies of one event generated per array; larger groups are generated in chunks.
+COPIES_PER_CHUNK = 1_000_000
 
 
 def with_songplay_ids(plays: DataFrame) -> DataFrame:
@@ -82,29 +82,25 @@ def with_songplay_ids(plays: DataFrame) -> DataFrame:
     input is partitioned.
 
     Exact copies are first collapsed into one row with a count (combined
-    map-side), the window then runs over distinct rows only, and the copies are
-    regenerated from their counts; a group of copies larger than
-    ``COPIES_PER_TASK`` is cut into chunks that are spread over tasks first, so
-    even a group holding a large share of all rows is never one task's work.
+    map-side, so a group of copies holding a large share of all rows is reduced
+    before any shuffle), the window runs over distinct rows only, and the copies
+    are regenerated from their counts in chunks of at most ``COPIES_PER_CHUNK``,
+    so memory stays bounded however large a group is.
     """
     cols = plays.columns
     others = [c for c in cols if c not in ID_KEY]
     distinct = plays.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(*ID_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in others])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    distinct = distinct.withColumn("_first", F.sum("_n").over(w) - F.col("_n") + 1)
-    chunk = F.lit(COPIES_PER_TASK)
-    small = distinct.where(F.col("_n") <= chunk).withColumn(
-        "occurrence", F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1)))
-    big = (distinct.where(F.col("_n") > chunk)
-           .withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))))
-           .repartition(*ID_KEY, "_part")
-           .withColumn("occurrence", F.explode(F.sequence(
-               F.col("_first") + F.col("_part") * chunk,
-               F.col("_first") + F.least((F.col("_part") + 1) * chunk, F.col("_n")) - 1)))
-           .drop("_part"))
-    numbered = small.unionByName(big).drop("_n", "_first").withColumn(
-        "occurrence", F.col("occurrence").cast("int"))
+    chunk = F.lit(COPIES_PER_CHUNK)
+    numbered = (distinct
+                .withColumn("_first", F.sum("_n").over(w) - F.col("_n") + 1)
+                .withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk))))
+                .withColumn("occurrence", F.explode(F.sequence(
+                    F.col("_first") + F.col("_part") * chunk,
+                    F.col("_first") + F.least((F.col("_part") + 1) * chunk, F.col("_n")) - 1)))
+                .drop("_n", "_first", "_part")
+                .withColumn("occurrence", F.col("occurrence").cast("int")))
     return numbered.withColumn("songplay_id", uuid_from_columns(
         F.col("file_path").alias("f"), F.col("session_id").alias("s"),
         F.col("item_in_session").alias("i"), F.col("ts").alias("t"),
