@@ -53,7 +53,9 @@ def test_stream_load_equals_batch_load(spark, scratch):
     logs = _tree(scratch)
     wh = Warehouse(spark, f"{scratch}/warehouse")
     wh.reset()
-    ingest.ingest_logs(spark, logs, wh.root, f"{scratch}/checkpoint", max_files_per_trigger=1)
+    ingest.ingest_logs(spark, logs, wh.root, f"{scratch}/checkpoint", max_files_per_trigger=1,
+                       compact_every=2)
+    assert len(wh.visible_paths("songplays")) == 2  # compacted after batch 2, then one append
     batch = read_log_files(spark, logs)
     plays = valid_plays(batch)
     assert _rows(wh.read("time")) == _rows(dims.build_time(plays))
