@@ -1,6 +1,6 @@
 """Warehouse loads: full, incremental and repeatable.
 
-The load order is the reference order of a star schema: artists, then songs
+The load order follows the references between the tables: artists, then songs
 (which point at artists), then time and users, then the songplays fact. Every
 step is repeatable, so a load interrupted at any point converges when run again
 without a reset, and a second run over the same input changes nothing:
