@@ -45,7 +45,7 @@ def iso_week_year(ts: Column | str) -> Column:
 def is_valid_user_id(text: Column | str) -> Column:
     """True when the text is ASCII digits only and fits a signed 64-bit integer."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(col.rlike("^[0-9]+$") & col.try_cast("bigint").isNotNull(), F.lit(False))
+    return F.coalesce(col.rlike(r"^[0-9]+\z") & col.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def user_id_or_null(text: Column | str) -> Column:

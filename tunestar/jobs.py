@@ -20,6 +20,7 @@ from tunestar.plans import analytics, approx, quality, reports
 from tunestar.plans import dimensions as dims
 from tunestar.plans import plays as P
 from tunestar.plans import loads
+from tunestar.schemas import SONGPLAYS
 from tunestar.session import new_work_dir
 from tunestar.sources import files, tables
 from tunestar.sources.warehouse import SnapshotFolder, Warehouse
@@ -61,6 +62,11 @@ class Inputs:
     def songplays(self) -> DataFrame:
         return dims.songplays_from(self.plays(), self.catalog())
 
+    def enriched_plays(self) -> DataFrame:
+        """The facts without ids, which cost an aggregation over all play columns."""
+        columns = [c for c in SONGPLAYS.columns if c != "songplay_id"]
+        return enrich(self.plays(), self.catalog()).select(*columns)
+
 
 # ------------------------------------------------------------------ dimensions and fact
 
@@ -126,12 +132,12 @@ def lookup_song_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_matched_plays(spark: SparkSession, folder: str) -> DataFrame:
-    facts = Inputs(spark, folder).songplays()
-    return facts.where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()).drop("songplay_id")
+    facts = Inputs(spark, folder).enriched_plays()
+    return facts.where(F.col("song_id").isNotNull() & F.col("artist_id").isNotNull())
 
 
 def count_matched_plays(spark: SparkSession, folder: str) -> DataFrame:
-    facts = Inputs(spark, folder).songplays()
+    facts = Inputs(spark, folder).enriched_plays()
     matched = F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()
     return facts.agg(F.count(F.lit(1)).alias("plays"),
                      F.count_if(matched).alias("matched_plays"))
@@ -204,7 +210,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     plays = inp.plays()
     return quality.check_foreign_keys({
         "artists": inp.artists(), "songs": inp.songs(), "time": dims.build_time(plays),
-        "users": dims.build_users(plays), "songplays": inp.songplays()})
+        "users": dims.build_users(plays), "songplays": inp.enriched_plays()})
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,12 +229,12 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_songs(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return analytics.top_songs(inp.songplays(), inp.songs(), inp.artists())
+    return analytics.top_songs(inp.enriched_plays(), inp.songs(), inp.artists())
 
 
 def top_artists(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return analytics.top_artists(inp.songplays(), inp.artists())
+    return analytics.top_artists(inp.enriched_plays(), inp.artists())
 
 
 def top_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,12 +257,12 @@ def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_listening_summary(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return analytics.user_listening_summary(inp.songplays(), dims.build_users(inp.plays()))
+    return analytics.user_listening_summary(inp.enriched_plays(), dims.build_users(inp.plays()))
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return analytics.session_summary(inp.songplays())
+    return analytics.session_summary(inp.enriched_plays())
 
 
 def plays_by_location(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,17 +270,17 @@ def plays_by_location(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.match_rate_by_day(Inputs(spark, folder).songplays())
+    return analytics.match_rate_by_day(Inputs(spark, folder).enriched_plays())
 
 
 def songs_by_decade(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return analytics.songs_by_decade(inp.songs(), inp.songplays())
+    return analytics.songs_by_decade(inp.songs(), inp.enriched_plays())
 
 
 def songs_never_played(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return analytics.songs_never_played(inp.songs(), inp.songplays())
+    return analytics.songs_never_played(inp.songs(), inp.enriched_plays())
 
 
 def users_by_gender_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +289,7 @@ def users_by_gender_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def artist_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    return analytics.artist_catalog_summary(inp.songs_raw(), inp.artists(), inp.songs(), inp.songplays())
+    return analytics.artist_catalog_summary(inp.songs_raw(), inp.artists(), inp.songs(), inp.enriched_plays())
 
 
 def users_level_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,7 +359,7 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_songs(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_songs(Inputs(spark, folder).songplays())
+    return approx.approx_top_songs(Inputs(spark, folder).enriched_plays())
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

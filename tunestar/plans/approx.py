@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunestar.session import cut_lineage
+
 
 def approx_daily_listeners(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct listeners per UTC day (relative std. error ``rsd``)."""
@@ -27,11 +29,12 @@ def approx_length_quantiles(plays: DataFrame, accuracy: int = 10_000) -> DataFra
 def approx_top_songs(songplays: DataFrame, share: float = 0.01) -> DataFrame:
     """Songs holding at least ``share`` of matched plays.
 
-    Per-song counts are combined map-side in one aggregation pass; the total
-    comes from a one-row aggregate. The counts are exact, which is within any
+    Per-song counts are combined map-side in one pass over the plays; the total
+    is the sum of these counts. The counts are exact, which is within any
     approximation bound a heavy-hitter report promises.
     """
     matched = songplays.where(F.col("song_id").isNotNull())
-    total = matched.count()
-    counts = matched.groupBy("song_id").agg(F.count(F.lit(1)).cast("double").alias("approx_plays"))
+    counts = cut_lineage(matched.groupBy("song_id").agg(F.count(F.lit(1)).cast("double").alias("approx_plays")),
+                         "song-counts")
+    total = counts.agg(F.sum("approx_plays")).first()[0] or 0.0
     return counts.where(F.col("approx_plays") >= F.lit(share * total))

@@ -48,6 +48,17 @@ class Loader:
     def _quarantine(self, name: str) -> SnapshotFolder:
         return SnapshotFolder(self.spark, f"{self.warehouse.root}/_quarantine/{name}")
 
+    def _set_aside(self, name: str, rows: DataFrame) -> None:
+        """Remember rejected rows once, however often they are loaded."""
+        folder = self._quarantine(name)
+        folder.append(rows.subtract(folder.read_all(rows.schema)))
+
+    def reset(self) -> None:
+        """Empty every table and forget all rows set aside earlier."""
+        self.warehouse.reset()
+        for name in ("users", "song_records", "log_events"):
+            self._quarantine(name).clear()
+
     def quarantined_users(self) -> DataFrame:
         """Users set aside because their first play carried an over-long gender.
 
@@ -65,7 +76,7 @@ class Loader:
         artists = wh.read("artists")
         if "songs" in steps:
             wh.append("songs", dims.build_songs(song_records, artists, existing=wh.read("songs")))
-            self._quarantine("song_records").append(quality.rejected_song_records(song_records, artists))
+            self._set_aside("song_records", quality.rejected_song_records(song_records, artists))
 
     def load_logs(self, log_events: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
         wh = self.warehouse
@@ -83,14 +94,14 @@ class Loader:
                         .where(dims.gender_too_long()))
             wh.replace("users", upsert(current, incoming, "user_id", ["level"],
                                        reject_new=dims.gender_too_long()))
-            self._quarantine("users").append(new_long.select(*USERS.columns))
+            self._set_aside("users", new_long.select(*USERS.columns))
         if "songplays" in steps:
             catalog = build_catalog(wh.read("songs"), wh.read("artists"))
             facts = dims.songplays_from(plays, catalog)
             # A fact's id includes its ts, so a stored copy lies in the same day.
             stored = wh.read("songplays", dates).select("songplay_id")
             wh.append("songplays", facts.join(stored, "songplay_id", "left_anti"))
-            self._quarantine("log_events").append(quality.rejected_log_events(log_events))
+            self._set_aside("log_events", quality.rejected_log_events(log_events))
 
 
 def staged_songs(wh: Warehouse, input_root: str) -> DataFrame:
@@ -109,21 +120,10 @@ def staged_logs(wh: Warehouse, input_root: str) -> DataFrame:
                  f"{wh.root}/_staging/logs-{uuid.uuid4().hex[:12]}")
 
 
-MAX_PRUNED_DATES = 100_000
-
-
-def batch_dates(plays: DataFrame) -> list | None:
-    """The distinct play dates of a batch, used to prune stored partitions.
-
-    Bounded by the calendar span of the batch (a day file touches a few days).
-    Above ``MAX_PRUNED_DATES`` the check reads every partition instead, which
-    is slower but just as exact.
-    """
-    rows = (plays.select(F.to_date("start_time").alias("d")).distinct()
-            .limit(MAX_PRUNED_DATES + 1).collect())
-    if len(rows) > MAX_PRUNED_DATES:
-        return None
-    return [r["d"] for r in rows]
+def batch_dates(plays: DataFrame) -> tuple:
+    """The first and last play date of a batch, used to prune stored partitions."""
+    day = F.to_date("start_time")
+    return tuple(plays.agg(F.min(day), F.max(day)).first())
 
 
 def run_etl(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
@@ -132,7 +132,7 @@ def run_etl(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFr
     Returns the row count of each table.
     """
     wh = Warehouse(spark, warehouse_root)
-    wh.reset()
+    Loader(wh).reset()
     load_all(wh, staged_songs(wh, input_root), staged_logs(wh, input_root))
     return wh.counts()
 
@@ -148,7 +148,7 @@ def load_all(wh: Warehouse, song_records: DataFrame, log_events: DataFrame,
 def load_song_data(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
     """Load song files into an emptied warehouse; returns the songs table."""
     wh = Warehouse(spark, warehouse_root)
-    wh.reset()
+    Loader(wh).reset()
     Loader(wh).load_songs(staged_songs(wh, input_root))
     return wh.read("songs")
 
@@ -176,7 +176,7 @@ def incremental_load(wh: Warehouse, song_records: DataFrame, log_events: DataFra
 
 def seed_warehouse(wh: Warehouse, artists: DataFrame, songs: DataFrame, users: DataFrame) -> None:
     """Start a warehouse from existing dimension tables (time and songplays empty)."""
-    wh.reset()
+    Loader(wh).reset()
     wh.append("artists", artists.select(*wh.spec("artists").columns))
     wh.append("songs", songs.select("song_id", "title", "artist_id", F.col("year").cast("int").alias("year"),
                                     "duration"))

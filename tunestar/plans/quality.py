@@ -103,8 +103,10 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
             child = tables[spec.name].where(F.col(column).isNotNull()).groupBy(column).count()
             keys = tables[parent].select(F.col(parent_col).alias(column))
             missing = child.join(keys, on=column, how="left_anti")
-            as_text = (F.date_format(F.col(column), "yyyy-MM-dd HH:mm:ss.SSS")
-                       if column == "start_time" else F.col(column).cast("string"))
+            as_text = F.col(column).cast("string")
+            if column == "start_time":
+                # Formatting functions would shift a zoneless time through the session zone.
+                as_text = F.concat(F.substring(as_text, 1, 19), F.lit("."), F.rpad(F.substring(as_text, 21, 3), 3, "0"))
             parts.append(missing.select(F.lit(spec.name).alias("child_table"),
                                         F.lit(column).alias("column_name"),
                                         as_text.alias("value"), F.col("count").alias("child_rows")))
