@@ -113,7 +113,7 @@ def _predicted(model) -> Callable:
                 part = batch.iloc[i:i + 1024]
                 known = [bool(languages) and any(map(str.isalpha, text or "")) for text in part["text"]]
                 counts = np.array([np.bincount(cell_of, weights=trigram_counts(text), minlength=chances.shape[1])
-                                   for text, k in zip(part["text"], known) if k]).reshape(sum(known), -1)
+                                   for text, k in zip(part["text"], known) if k]).reshape(sum(known), chances.shape[1])
                 mixes = iter(proportions(counts, chances) if len(counts) else ())
                 rows = []
                 for k in known:

@@ -42,12 +42,19 @@ TEMPLATES = (
 COMMON_WORDS = frozenset("a all and any are as at by for from has in is may not of or that the this to under use with you".split())
 
 
-def _bigrams(text: Column) -> Column:
-    """Distinct word bigrams of a normalised text; none for fewer than two words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                        lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
-    return F.array_distinct(pairs)
+def _words(text: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def _bigrams(words: Column) -> Column:
+    """Distinct pairs of neighbouring words; none for fewer than two words."""
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.array_distinct(F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _once(value: Column) -> Column:
+    """The value itself, computed once: without this Spark repeats it for every later use."""
+    return F.explode(F.array(value))
 
 
 def template_bigrams(text: str) -> list[str]:
@@ -84,15 +91,14 @@ def scan_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
     sentence = F.explode(F.split("text", r"\n|(?<=[.!?;:])\s+")).alias("sentence")
     bigrams = (documents.where(F.lower("text").rlike(words)).select("doc_id", sentence)
                .where(F.lower("sentence").rlike(words))
-               # Exploding an array of one keeps Spark from building the bigrams anew for every template.
-               .select("doc_id", F.explode(F.array(_bigrams(F.col("sentence")))).alias("bigrams"))
-               .withColumn("n", F.size("bigrams")))
-    scores = []
-    for name, own in pairs:
-        low, high = len(own) * least_dice / (2 - least_dice), len(own) * (2 - least_dice) / least_dice
-        shared = F.size(F.array_intersect("bigrams", F.array(*map(F.lit, own))))
-        scores.append(F.when(F.col("n").between(low, high), F.struct(
-            (-2.0 * shared / (F.col("n") + len(own))).alias("dice"), F.lit(name).alias("license"))))
-    best = bigrams.select("doc_id", F.array_min(F.array_compact(F.array(*scores))).alias("best"))
+               .select("doc_id", _once(_words(F.col("sentence"))).alias("words"))
+               .select("doc_id", _once(_bigrams(F.col("words"))).alias("bigrams")))
+    known = F.array(*[F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, own)).alias("bigrams")) for name, own in pairs])
+    least = least_dice / (2 - least_dice)
+    fitting = F.filter(known, lambda t: F.size("bigrams").between(F.size(t["bigrams"]) * least, F.size(t["bigrams"]) / least))
+    scores = F.transform(fitting, lambda t: F.struct(
+        (-2.0 * F.size(F.array_intersect("bigrams", t["bigrams"])) / (F.size("bigrams") + F.size(t["bigrams"]))).alias("dice"),
+        t["license"].alias("license")))
+    best = bigrams.select("doc_id", _once(F.array_min(scores)).alias("best"))
     return (best.where(-F.col("best.dice") >= least_dice).groupBy("doc_id", F.col("best.license").alias("license"))
             .agg(F.max(-F.col("best.dice")).alias("dice"), F.count(F.lit(1)).alias("notices")))

@@ -75,7 +75,11 @@ def mix_sources(documents: DataFrame, most_repeats: float = MOST_REPEATS) -> Dat
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns."""
-    copies = mix_sources(documents).where("copies > 0").select("doc_id", "copies")
-    again = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")
-    return documents.join(copies, "doc_id").select(*[documents[c] for c in documents.columns], again).drop("_copy")
+    """The mix itself: every document as often as it is taken, with all its columns.
+
+    Rows that repeat a doc_id are taken equally often; rows without one are left out.
+    """
+    copies = mix_sources(documents).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    row = F.struct(*[documents[c] for c in documents.columns])
+    return (documents.join(copies, documents["doc_id"] == copies["doc_id"])
+            .select(F.explode(F.array_repeat(row, copies["copies"])).alias("row")).select("row.*"))
