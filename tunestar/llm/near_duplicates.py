@@ -5,7 +5,8 @@ bands of 4; documents sharing a band are candidates (two sets of similarity 0.75
 none with probability 5e-6). The same samples are folded into a 512-bit odd sketch:
 each sample flips one bit, so the exclusive or of two sketches counts the samples that
 differ and estimates high similarities closely (Mitzenmacher, Pagh and Pham, 2014).
-Pairs whose sketches are near enough are confirmed on the full sets.
+A second odd sketch, of the full set, bounds how many shingles two sets do not share. Pairs
+near enough by both are confirmed on the full sets.
 
 Only links between different components need confirming. Each round a document offers
 its nearest partners outside its component; confirmed links merge components, buckets
@@ -28,7 +29,7 @@ from tunestar.llm.words import mixed, shingle_set
 from tunestar.session import cut_lineage
 
 SIMILARITY_PERCENT = 75
-SAMPLES, BANDS, SKETCH_BITS = 128, 32, 512
+SAMPLES, BANDS, SKETCH_BITS, SET_BITS = 128, 32, 512, 1024
 #: Sketch distance up to which a pair is confirmed on its full sets: an estimate of 0.55,
 #: five standard deviations below a true similarity of 0.75.
 LOWEST_ESTIMATE = 0.55
@@ -57,9 +58,23 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return mixed((rows * _BAND_STEPS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> bytes:
-    flips = np.bincount((mixed(samples + _POSITIONS) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
-    return np.packbits(flips & 1).tobytes()
+def odd_sketch(values: np.ndarray, bits: int) -> bytes:
+    """Parity of the number of values that fall on each bit."""
+    return np.packbits(np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def may_be_similar(sizes_a: np.ndarray, sizes_b: np.ndarray, flipped: np.ndarray) -> np.ndarray:
+    """Whether set sketches that differ in ``flipped`` bits can belong to similar sets.
+
+    Similar sets differ in few enough shingles; five standard deviations are allowed for
+    shingles that meet on one bit.
+    """
+    p = SIMILARITY_PERCENT / 100
+    apart = (sizes_a + sizes_b) * (1 - p) / (1 + p)
+    rest = np.exp(-2 * apart / SET_BITS)
+    spread = np.sqrt(np.maximum(SET_BITS * (1 - rest**2) / 4 - apart * rest**2, 0))
+    within = flipped <= SET_BITS / 2 * (1 - rest) + 5 * spread + 1
+    return within & (np.minimum(sizes_a, sizes_b) >= p * np.maximum(sizes_a, sizes_b))
 
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -70,7 +85,8 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(s):
                 m = min_samples(s)
                 both = s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)
-                rows.append((doc_id, len(s), *(int(x.view(np.int64)) for x in both), band_keys(m), odd_sketch(m)))
+                rows.append((doc_id, len(s), *(int(x.view(np.int64)) for x in both), band_keys(m),
+                             odd_sketch(mixed(m + _POSITIONS), SKETCH_BITS) + odd_sketch(s, SET_BITS)))
             else:
                 rows.append((doc_id, 0, None, None, None, None))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"]).astype(
@@ -83,23 +99,25 @@ def signatures(documents: DataFrame) -> DataFrame:
         _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
 
 
-def nearest_outside(keys: np.ndarray, labels: np.ndarray, sketches: np.ndarray, offer: int):
+def nearest_outside(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, offer: int):
     """Index pairs of rows with one key, different labels and near sketches, and their distances.
 
     Every row offers its ``offer`` nearest partners; the last value tells whether any
     row had more.
     """
-    signs = np.unpackbits(sketches, axis=1).astype(np.float32) * 2 - 1
-    flipped = (SKETCH_BITS - signs @ signs.T) / 2
-    fit = (flipped <= MOST_FLIPPED) & (keys[:, None] == keys) & (labels[:, None] != labels)
-    more = bool((fit.sum(axis=1) > offer).any())
-    if more:
-        flipped[~fit] = SKETCH_BITS
-        kept = np.zeros_like(fit)
-        np.put_along_axis(kept, np.argpartition(flipped, offer - 1, axis=1)[:, :offer], True, axis=1)
-        fit &= kept
-    i, j = np.nonzero(fit)
-    return i, j, flipped[i, j], more
+    split = SKETCH_BITS // 8
+    signs = np.unpackbits(sketches[:, :split], axis=1).astype(np.float32) * 2 - 1
+    near = (SKETCH_BITS - signs @ signs.T) / 2 <= MOST_FLIPPED
+    i, j = np.nonzero(near & (keys[:, None] == keys) & (labels[:, None] != labels))
+    sets = np.ascontiguousarray(sketches[:, split:]).view(np.uint64)
+    flipped = np.bitwise_count(sets[i] ^ sets[j]).sum(axis=1, dtype=np.int32)
+    fit = may_be_similar(sizes[i], sizes[j], flipped)
+    i, j, flipped = i[fit], j[fit], flipped[fit]
+    order = np.lexsort((flipped, i))
+    i, j, flipped = i[order], j[order], flipped[order]
+    rank = np.arange(len(i)) - np.searchsorted(i, i)
+    kept = rank < offer
+    return i[kept], j[kept], flipped[kept], not kept.all()
 
 
 def _offers(offer: int):
@@ -107,8 +125,8 @@ def _offers(offer: int):
         for rows in whole_groups(batches, ["bucket", "tile"], PACKED_ROWS):
             keys = pd.factorize(pd.MultiIndex.from_frame(rows[["bucket", "tile"]]))[0]
             ids, sketches = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-            i, j, flipped, more = nearest_outside(keys, rows["component"].to_numpy(), sketches, offer)
-            yield pd.DataFrame({"a": ids[i], "b": ids[j], "flipped": flipped.astype(np.int32), "more": more})
+            i, j, flipped, more = nearest_outside(keys, rows["component"].to_numpy(), rows["size"].to_numpy(), sketches, offer)
+            yield pd.DataFrame({"a": ids[i], "b": ids[j], "flipped": flipped, "more": more})
     return run
 
 
@@ -151,7 +169,7 @@ def _tiled(rows: DataFrame, across: bool) -> DataFrame:
             "tile", F.least("_s", "_t") * F.col("_n") + F.greatest("_s", "_t"))
     else:
         slices = slices.withColumn("tile", F.col("_s"))
-    return (slices.select("bucket", "tile", "id", "component", "sketch").repartition("bucket", "tile")
+    return (slices.select("bucket", "tile", "id", "component", "size", "sketch").repartition("bucket", "tile")
             .sortWithinPartitions("bucket", "tile"))
 
 
@@ -166,16 +184,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     signed = cut_lineage(signatures(documents), "signatures")
     sets = (signed.where("n_shingles > 0").groupBy("set_a", "set_b")
             .agg(F.min("doc_id").alias("id"), F.min_by("bands", "doc_id").alias("bands"),
-                 F.min_by("sketch", "doc_id").alias("sketch")))
+                 F.min_by("sketch", "doc_id").alias("sketch"), F.max("n_shingles").alias("size")))
     sets = cut_lineage(sets, "sets")
     banded = sets.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     hits = cut_lineage(banded.join(shared, "bucket"), "buckets")
-    buckets = cut_lineage(hits.join(sets.select("id", "sketch"), "id"), "buckets")
+    buckets = cut_lineage(hits.join(sets.select("id", "size", "sketch"), "id"), "buckets")
     texts = cut_lineage(documents.select("doc_id", "text").join(
         hits.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "candidates")
 
-    links = labels = None
+    links = labels = tried = None
     offer, more = 1, True
     while more:
         rows = _tiled(_labelled(buckets, labels), across=labels is not None)
@@ -188,7 +206,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         pairs = cut_lineage(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                             .agg(F.max("more").alias("more")), "pairs")
         more = bool(pairs.agg(F.max("more")).first()[0])
-        found = cut_lineage(_confirmed(pairs.select("a", "b"), texts), "confirmed")
+        pairs = pairs.select("a", "b")
+        fresh = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
+        tried = pairs if tried is None else tried.unionByName(fresh)
+        found = cut_lineage(_confirmed(fresh, texts), "confirmed")
         links = found if links is None else links.unionByName(found)
         labels = cut_lineage(components(links), "labels")
         links = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
