@@ -34,8 +34,11 @@ SAMPLES, BANDS, SKETCH_BITS, SET_BITS = 128, 32, 512, 1024
 #: five standard deviations below a true similarity of 0.75.
 LOWEST_ESTIMATE = 0.55
 MOST_FLIPPED = int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - LOWEST_ESTIMATE) / SKETCH_BITS)))
-#: Rows compared with each other at once; larger buckets are cut into tiles.
-TILE_ROWS, PACKED_ROWS = 1024, 192
+#: Rows compared with each other in one tile; larger buckets are cut into tiles, whose number
+#: of rows grows with the number of slices. Distances are taken for a strip of rows at a time.
+TILE_ROWS, PACKED_ROWS, STRIP_ROWS = 4096, 192, 256
+#: The first round only looks for near partners, so smaller parts of a bucket will do.
+FIRST_ROWS = 1024
 
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(0, 2**31, (SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -107,17 +110,22 @@ def nearest_outside(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, ske
     """
     split = SKETCH_BITS // 8
     signs = np.unpackbits(sketches[:, :split], axis=1).astype(np.float32) * 2 - 1
-    near = (SKETCH_BITS - signs @ signs.T) / 2 <= MOST_FLIPPED
-    i, j = np.nonzero(near & (keys[:, None] == keys) & (labels[:, None] != labels))
     sets = np.ascontiguousarray(sketches[:, split:]).view(np.uint64)
-    flipped = np.bitwise_count(sets[i] ^ sets[j]).sum(axis=1, dtype=np.int32)
-    fit = may_be_similar(sizes[i], sizes[j], flipped)
-    i, j, flipped = i[fit], j[fit], flipped[fit]
-    order = np.lexsort((flipped, i))
-    i, j, flipped = i[order], j[order], flipped[order]
-    rank = np.arange(len(i)) - np.searchsorted(i, i)
-    kept = rank < offer
-    return i[kept], j[kept], flipped[kept], not kept.all()
+    offers, more = [], False
+    for start in range(0, len(keys), STRIP_ROWS):
+        strip = slice(start, start + STRIP_ROWS)
+        near = (SKETCH_BITS - signs[strip] @ signs.T) / 2 <= MOST_FLIPPED
+        i, j = np.nonzero(near & (keys[strip, None] == keys) & (labels[strip, None] != labels))
+        i += start
+        flipped = np.bitwise_count(sets[i] ^ sets[j]).sum(axis=1, dtype=np.int32)
+        fit = may_be_similar(sizes[i], sizes[j], flipped)
+        i, j, flipped = i[fit], j[fit], flipped[fit]
+        order = np.lexsort((flipped, i))
+        i, j, flipped = i[order], j[order], flipped[order]
+        kept = np.arange(len(i)) - np.searchsorted(i, i) < offer
+        more |= not kept.all()
+        offers.append((i[kept], j[kept], flipped[kept]))
+    return *map(np.concatenate, zip(*offers)), more
 
 
 def _offers(offer: int):
@@ -160,8 +168,9 @@ def _labelled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 def _tiled(rows: DataFrame, across: bool) -> DataFrame:
     """Cut large buckets into slices; ``across``: a tile for every two slices, not only for each one."""
-    size = F.ceil(F.col("members") * 2 / TILE_ROWS)
-    slices = rows.withColumn("_n", F.when(F.col("members") > TILE_ROWS, size).otherwise(1).cast("int"))
+    most = TILE_ROWS if across else FIRST_ROWS
+    size = F.ceil(F.col("members") * 2 / most)
+    slices = rows.withColumn("_n", F.when(F.col("members") > most, size).otherwise(1).cast("int"))
     slices = slices.withColumn("_s", F.pmod(F.xxhash64("id", "bucket"), F.col("_n")).cast("int"))
     if across:
         other = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
