@@ -74,6 +74,24 @@ def test_near_duplicates_equal_brute_force(documents, texts):
     assert len(set(want.values())) < len(want) - 10
 
 
+def test_tiles_bring_all_components_of_a_bucket_together(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 16)
+    buckets = spark.createDataFrame([(1, i, 1, b"", 60) for i in range(60)] + [(2, i, 1, b"", 3) for i in (1, 50, 51)]
+                                    + [(3, 1, 1, b"", 2), (3, 2, 1, b"", 2)],
+                                    "bucket long, id long, size long, sketch binary, members long")
+    labels = spark.createDataFrame([(i, 0) for i in range(45)], "id long, component long")
+    rows = near_duplicates._all_tiles(near_duplicates._labelled(buckets, labels)).collect()
+    tiles = {}
+    for r in rows:
+        tiles.setdefault((r["bucket"], r["tile"]), []).append(r["id"])
+    met = {(key[0], *sorted(pair)) for key, ids in tiles.items() for pair in itertools.combinations(ids, 2)}
+    apart = lambda ids: {pair for pair in itertools.combinations(ids, 2) if pair[1] >= 45}
+    assert {(1, *p) for p in apart(range(60))} | {(2, *p) for p in apart((1, 50, 51))} <= met
+    assert all(bucket != 3 for bucket, _ in tiles)
+    # Joined rows are copied once for every slice of the 15 others, not for their own.
+    assert sum(r["bucket"] == 1 and r["id"] < 45 for r in rows) == 45 * 2
+
+
 def test_similar_sets_pass_the_sketch_bound():
     rnd = np.random.default_rng(4)
     for size in (10, 150, 4000):

@@ -10,7 +10,8 @@ near enough by both are confirmed on the full sets.
 
 Only links between different components need confirming. Each round a document offers
 its nearest partners outside its component; confirmed links merge components, buckets
-left with one component drop out, and the offers widen until no partner was held back.
+left with one component or with all partners offered drop out, and the offers widen
+until no partner was held back.
 Identical sets are collapsed first, so a huge group of copies is one candidate.
 """
 
@@ -105,13 +106,13 @@ def signatures(documents: DataFrame) -> DataFrame:
 def nearest_outside(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, offer: int):
     """Index pairs of rows with one key, different labels and near sketches, and their distances.
 
-    Every row offers its ``offer`` nearest partners; the last value tells whether any
-    row had more.
+    Every row offers its ``offer`` nearest partners; the last value tells for each pair
+    whether its first row had more.
     """
     split = SKETCH_BITS // 8
     signs = np.unpackbits(sketches[:, :split], axis=1).astype(np.float32) * 2 - 1
     sets = np.ascontiguousarray(sketches[:, split:]).view(np.uint64)
-    offers, more = [], False
+    offers = []
     for start in range(0, len(keys), STRIP_ROWS):
         strip = slice(start, start + STRIP_ROWS)
         near = (SKETCH_BITS - signs[strip] @ signs.T) / 2 <= MOST_FLIPPED
@@ -122,10 +123,10 @@ def nearest_outside(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, ske
         i, j, flipped = i[fit], j[fit], flipped[fit]
         order = np.lexsort((flipped, i))
         i, j, flipped = i[order], j[order], flipped[order]
-        kept = np.arange(len(i)) - np.searchsorted(i, i) < offer
-        more |= not kept.all()
-        offers.append((i[kept], j[kept], flipped[kept]))
-    return *map(np.concatenate, zip(*offers)), more
+        first = np.searchsorted(i, i)
+        kept, more = np.arange(len(i)) - first < offer, np.searchsorted(i, i, side="right") - first > offer
+        offers.append((i[kept], j[kept], flipped[kept], more[kept]))
+    return tuple(map(np.concatenate, zip(*offers)))
 
 
 def _offers(offer: int):
@@ -134,7 +135,7 @@ def _offers(offer: int):
             keys = pd.factorize(pd.MultiIndex.from_frame(rows[["bucket", "tile"]]))[0]
             ids, sketches = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
             i, j, flipped, more = nearest_outside(keys, rows["component"].to_numpy(), rows["size"].to_numpy(), sketches, offer)
-            yield pd.DataFrame({"a": ids[i], "b": ids[j], "flipped": flipped, "more": more})
+            yield pd.DataFrame({"bucket": rows["bucket"].to_numpy()[i], "a": ids[i], "b": ids[j], "flipped": flipped, "more": more})
     return run
 
 
@@ -156,32 +157,51 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_confirm, "a long, b long")
 
 
-def _labelled(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """Bucket rows with their current component, without buckets that hold only one."""
-    if labels is None:
-        return buckets.withColumn("component", F.col("id"))
-    now = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_ = (now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("bucket"))
+def _labelled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Bucket rows with their current component and the largest component of their bucket.
+
+    Buckets that hold only one component are left out.
+    """
+    now = buckets.drop("members").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = now.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("rows"))
+    open_ = (parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("rows").alias("members"),
+                                         F.max(F.struct("rows", "component")).alias("main"))
+             .where("parts > 1").drop("parts"))
     return now.join(open_, "bucket")
 
 
-def _tiled(rows: DataFrame, across: bool) -> DataFrame:
-    """Cut large buckets into slices; ``across``: a tile for every two slices, not only for each one."""
-    most = TILE_ROWS if across else FIRST_ROWS
-    size = F.ceil(F.col("members") * 2 / most)
-    slices = rows.withColumn("_n", F.when(F.col("members") > most, size).otherwise(1).cast("int"))
-    slices = slices.withColumn("_s", F.pmod(F.xxhash64("id", "bucket"), F.col("_n")).cast("int"))
-    if across:
-        other = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-        slices = slices.withColumn("_t", other).withColumn(
-            "tile", F.least("_s", "_t") * F.col("_n") + F.greatest("_s", "_t"))
-    else:
-        slices = slices.withColumn("tile", F.col("_s"))
-    return (slices.select("bucket", "tile", "id", "component", "size", "sketch").repartition("bucket", "tile")
+def _in_tiles(rows: DataFrame) -> DataFrame:
+    return (rows.select("bucket", "tile", "id", "component", "size", "sketch").repartition("bucket", "tile")
             .sortWithinPartitions("bucket", "tile"))
 
 
+def _first_tiles(buckets: DataFrame) -> DataFrame:
+    """Large buckets cut into slices, each a tile of its own."""
+    slices = F.when(F.col("members") > FIRST_ROWS, F.ceil(F.col("members") * 2 / FIRST_ROWS)).otherwise(1)
+    return _in_tiles(buckets.withColumn("component", F.col("id"))
+                     .withColumn("tile", F.pmod(F.xxhash64("id", "bucket"), slices).cast("int")))
+
+
+def _all_tiles(rows: DataFrame) -> DataFrame:
+    """Large buckets cut into slices, with a tile for every two slices that can hold a new link.
+
+    The largest component of a bucket has slices of its own. Its rows need not meet each
+    other, only the rest of the bucket, so a huge group that is already joined is copied
+    no more often than the rest has slices.
+    """
+    slices = lambda n: F.ceil(n * 2 / TILE_ROWS).cast("int")
+    large, in_main = F.col("members") > TILE_ROWS, F.col("component") == F.col("main.component")
+    cut = (rows.withColumn("_rest", F.when(large, slices(F.col("members") - F.col("main.rows"))).otherwise(1))
+           .withColumn("_main", F.when(large, slices(F.col("main.rows"))).otherwise(0)))
+    dealt = F.xxhash64("id", "bucket")
+    own = F.when(large & in_main, F.col("_rest") + F.pmod(dealt, F.greatest("_main", F.lit(1)))).otherwise(
+        F.pmod(dealt, F.col("_rest")))
+    met = F.when(large & in_main, F.col("_rest")).otherwise(F.col("_rest") + F.col("_main"))
+    cut = cut.withColumn("_s", own.cast("int")).withColumn("_t", F.explode(F.sequence(F.lit(0), met - 1)))
+    return _in_tiles(cut.withColumn(
+        "tile", F.least("_s", "_t") * (F.col("_rest") + F.col("_main")) + F.greatest("_s", "_t")))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``documents`` (doc_id, text, ...).
 
@@ -203,19 +223,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         hits.select(F.col("id").alias("doc_id")).distinct(), "doc_id"), "candidates")
 
     links = labels = tried = None
-    offer, more = 1, True
-    while more:
-        rows = _tiled(_labelled(buckets, labels), across=labels is not None)
-        offers = rows.mapInPandas(_offers(offer), "a long, b long, flipped int, more boolean")
+    offer, open_ = 1, True
+    while open_:
+        rows = _first_tiles(buckets) if labels is None else _all_tiles(_labelled(buckets, labels))
+        offers = rows.mapInPandas(_offers(offer), "bucket long, a long, b long, flipped int, more boolean")
         if labels is None:
             # First only the nearest partner of all; that alone joins most groups.
-            pairs = offers.groupBy("a").agg(F.min_by("b", F.struct("flipped", "b")).alias("b"), F.lit(True).alias("more"))
+            offers = offers.groupBy("a").agg(F.min_by("b", F.struct("flipped", "b")).alias("b"))
         else:
-            pairs = offers
-        pairs = cut_lineage(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                            .agg(F.max("more").alias("more")), "pairs")
-        more = bool(pairs.agg(F.max("more")).first()[0])
-        pairs = pairs.select("a", "b")
+            # A bucket whose rows have offered every partner is done.
+            offers = cut_lineage(offers, "offers")
+            held = offers.where("more").select("bucket").distinct()
+            open_ = not held.isEmpty()
+            buckets = buckets.join(held, "bucket", "left_semi")
+        pairs = cut_lineage(offers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         fresh = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
         tried = pairs if tried is None else tried.unionByName(fresh)
         found = cut_lineage(_confirmed(fresh, texts), "confirmed")
