@@ -8,7 +8,8 @@ import decimal
 import duckdb
 
 RAW_TABLES = ("song_records", "log_events", "input_files", "dim_artists_prior", "dim_songs_prior",
-              "dim_users_prior")
+              "dim_users_prior", "client_events", "stored_artists", "stored_songs", "stored_users",
+              "stored_time", "stored_songplays")
 
 
 def _norm(v):

@@ -16,7 +16,7 @@ from tunestar.operators import enrich as E
 from tunestar.operators.enrich import build_catalog, empty_catalog, enrich
 from tunestar.operators.runs import level_history
 from tunestar.operators.upsert import upsert
-from tunestar.plans import analytics, approx, quality, reports
+from tunestar.plans import analytics, approx, audit, listening, quality, reports
 from tunestar.plans import dimensions as dims
 from tunestar.plans import plays as P
 from tunestar.plans import loads
@@ -213,6 +213,12 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
         "users": dims.build_users(plays), "songplays": inp.enriched_plays()})
 
 
+def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every breach of the declared rules in warehouse tables stored as plain files."""
+    names = ("artists", "songs", "users", "time", "songplays")
+    return audit.audit_warehouse({n: tables.read_table(spark, folder, f"stored_{n}") for n in names}, fact_id="id")
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write every rejected raw row with its rule to a quarantine folder; count them per file and rule."""
     inp = Inputs(spark, folder)
@@ -302,6 +308,22 @@ def upgrade_events_by_week(spark: SparkSession, folder: str) -> DataFrame:
     return reports.upgrade_events_by_week(inp.logs_raw(), level_history(inp.plays()))
 
 
+def session_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions re-cut by half an hour of inactivity over the events of both clients."""
+    columns = ["userId", "sessionId", "ts"]
+    return listening.session_gaps(tables.log_events(spark, folder).select(*columns).unionByName(
+        tables.client_events(spark, folder).select(*columns)))
+
+
+def song_skip_rate(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return listening.song_skip_rate(inp.plays(), inp.catalog())
+
+
+def listener_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return listening.listener_retention(Inputs(spark, folder).plays())
+
+
 # ------------------------------------------------------------------ reports
 
 

@@ -23,6 +23,11 @@ def log_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_events")
 
 
+def client_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity of the desktop client: ts, userId, sessionId, itemInSession and page."""
+    return read_table(spark, folder, "client_events")
+
+
 def input_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "input_files")
 
