@@ -3,8 +3,10 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,15 +85,32 @@ def test_tiles_bring_all_components_of_a_bucket_together(spark, monkeypatch):
     rows = near_duplicates._all_tiles(near_duplicates._labelled(buckets, labels)).collect()
     tiles = {}
     for r in rows:
-        tiles.setdefault((r["bucket"], r["tile"]), []).append(r["id"])
-    met = {(key[0], *sorted(pair)) for key, ids in tiles.items() for pair in itertools.combinations(ids, 2)}
+        tiles.setdefault((r["bucket"], r["tile"]), []).append((r["id"], r["part"]))
+    met = Counter((key[0], *sorted((a, b))) for key, ids in tiles.items()
+                  for (a, part_a), (b, part_b) in itertools.combinations(ids, 2) if part_a != part_b)
     apart = lambda ids: {pair for pair in itertools.combinations(ids, 2) if pair[1] >= 45}
-    assert {(1, *p) for p in apart(range(60))} | {(2, *p) for p in apart((1, 50, 51))} <= met
+    assert {(1, *p) for p in apart(range(60))} | {(2, *p) for p in apart((1, 50, 51))} <= met.keys()
+    assert set(met.values()) == {1}
     assert all(bucket != 3 for bucket, _ in tiles)
     # Joined rows are copied once for every slice of the 15 others, not for their own.
     assert sum(r["bucket"] == 1 and r["id"] < 45 for r in rows) == 45 * 2
 
 
+def test_documents_sharing_many_bands_are_offered_in_the_first_only():
+    words = np.random.default_rng(2).integers(0, 2**63, 200, dtype=np.uint64)
+    batch = []
+    for i, s in enumerate((words[:190], words[10:])):
+        m = near_duplicates.min_samples(s)
+        bands = near_duplicates.band_keys(m)
+        sketch = (near_duplicates.odd_sketch(near_duplicates.mixed(m + near_duplicates._POSITIONS), near_duplicates.SKETCH_BITS)
+                  + near_duplicates.odd_sketch(s, near_duplicates.SET_BITS) + bands.astype(np.uint32).tobytes())
+        batch.append(pd.DataFrame({"bucket": bands, "tile": 0, "part": i, "id": i, "component": i, "size": len(s), "sketch": [sketch] * len(bands)}))
+    rows = pd.concat(batch, ignore_index=True)
+    shared = [b for b in batch[0]["bucket"] if b in set(batch[1]["bucket"])]
+    once, always = (near_duplicates.nearest_outside(rows, 4, flag) for flag in (True, False))
+    assert len(shared) > 3 and list(once["bucket"]) == shared[:1] and set(always["bucket"]) == set(shared)
+
+
 def test_similar_sets_pass_the_sketch_bound():
     rnd = np.random.default_rng(4)
     for size in (10, 150, 4000):

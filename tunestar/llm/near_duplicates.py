@@ -6,7 +6,8 @@ none with probability 5e-6). The same samples are folded into a 512-bit odd sket
 each sample flips one bit, so the exclusive or of two sketches counts the samples that
 differ and estimates high similarities closely (Mitzenmacher, Pagh and Pham, 2014).
 A second odd sketch, of the full set, bounds how many shingles two sets do not share. Pairs
-near enough by both are confirmed on the full sets.
+near enough by both are confirmed on the full sets. A pair that shares several bands counts
+in the first, told by 32 bits of every band's key (chance equality hides one pair in 1e8).
 
 Only links between different components need confirming. Each round a document offers
 its nearest partners outside its component; confirmed links merge components, buckets
@@ -90,7 +91,8 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 m = min_samples(s)
                 both = s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)
                 rows.append((doc_id, len(s), *(int(x.view(np.int64)) for x in both), band_keys(m),
-                             odd_sketch(mixed(m + _POSITIONS), SKETCH_BITS) + odd_sketch(s, SET_BITS)))
+                             odd_sketch(mixed(m + _POSITIONS), SKETCH_BITS) + odd_sketch(s, SET_BITS)
+                             + band_keys(m).astype(np.uint32).tobytes()))
             else:
                 rows.append((doc_id, 0, None, None, None, None))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"]).astype(
@@ -103,39 +105,52 @@ def signatures(documents: DataFrame) -> DataFrame:
         _signatures, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary")
 
 
-def nearest_outside(keys: np.ndarray, labels: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, offer: int):
-    """Index pairs of rows with one key, different labels and near sketches, and their distances.
+def nearest_outside(rows: pd.DataFrame, offer: int, once: bool) -> pd.DataFrame:
+    """Pairs (bucket, a, b, flipped, more) of near sketches in one tile with different components.
 
-    Every row offers its ``offer`` nearest partners; the last value tells for each pair
-    whether its first row had more.
+    Every row offers its ``offer`` nearest partners; ``more`` marks buckets in which rows
+    had others. Rows of one part do not meet. With ``once``, a pair that two rows offer, or
+    that shares several bands, comes once: in the bucket of its first shared band.
     """
-    split = SKETCH_BITS // 8
-    signs = np.unpackbits(sketches[:, :split], axis=1).astype(np.float32) * 2 - 1
-    sets = np.ascontiguousarray(sketches[:, split:]).view(np.uint64)
+    keys = pd.factorize(pd.MultiIndex.from_frame(rows[["bucket", "tile"]]))[0]
+    ids, buckets, sizes, labels, parts = (rows[c].to_numpy() for c in ("id", "bucket", "size", "component", "part"))
+    whole = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+    samples, sets, bands = np.split(whole, [SKETCH_BITS // 8, (SKETCH_BITS + SET_BITS) // 8], axis=1)
+    signs = np.unpackbits(samples, axis=1).astype(np.float32) * 2 - 1
+    sets, bands = np.ascontiguousarray(sets).view(np.uint64), np.ascontiguousarray(bands).view(np.uint32)
     offers = []
-    for start in range(0, len(keys), STRIP_ROWS):
+    for start in range(0, len(rows), STRIP_ROWS):
         strip = slice(start, start + STRIP_ROWS)
         near = (SKETCH_BITS - signs[strip] @ signs.T) / 2 <= MOST_FLIPPED
-        i, j = np.nonzero(near & (keys[strip, None] == keys) & (labels[strip, None] != labels))
+        near &= keys[strip, None] == keys
+        for apart in (labels, parts):
+            near &= apart[strip, None] != apart
+        i, j = np.nonzero(near)
         i += start
         flipped = np.bitwise_count(sets[i] ^ sets[j]).sum(axis=1, dtype=np.int32)
         fit = may_be_similar(sizes[i], sizes[j], flipped)
         i, j, flipped = i[fit], j[fit], flipped[fit]
+        if once:
+            shared = (bands[i] == bands[j]).argmax(axis=1)
+            here = bands[i, shared] == buckets[i].astype(np.uint32)
+            i, j, flipped = i[here], j[here], flipped[here]
         order = np.lexsort((flipped, i))
         i, j, flipped = i[order], j[order], flipped[order]
         first = np.searchsorted(i, i)
         kept, more = np.arange(len(i)) - first < offer, np.searchsorted(i, i, side="right") - first > offer
         offers.append((i[kept], j[kept], flipped[kept], more[kept]))
-    return tuple(map(np.concatenate, zip(*offers)))
+    i, j, flipped, more = map(np.concatenate, zip(*offers))
+    more = np.isin(buckets[i], buckets[i[more]])
+    if once:
+        _, one = np.unique(np.minimum(i, j) * len(rows) + np.maximum(i, j), return_index=True)
+        i, j, flipped, more = i[one], j[one], flipped[one], more[one]
+    return pd.DataFrame({"bucket": buckets[i], "a": ids[i], "b": ids[j], "flipped": flipped, "more": more})
 
 
-def _offers(offer: int):
+def _offers(offer: int, once: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_groups(batches, ["bucket", "tile"], PACKED_ROWS):
-            keys = pd.factorize(pd.MultiIndex.from_frame(rows[["bucket", "tile"]]))[0]
-            ids, sketches = rows["id"].to_numpy(), np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-            i, j, flipped, more = nearest_outside(keys, rows["component"].to_numpy(), rows["size"].to_numpy(), sketches, offer)
-            yield pd.DataFrame({"bucket": rows["bucket"].to_numpy()[i], "a": ids[i], "b": ids[j], "flipped": flipped, "more": more})
+            yield nearest_outside(rows, offer, once)
     return run
 
 
@@ -171,14 +186,14 @@ def _labelled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _in_tiles(rows: DataFrame) -> DataFrame:
-    return (rows.select("bucket", "tile", "id", "component", "size", "sketch").repartition("bucket", "tile")
+    return (rows.select("bucket", "tile", "part", "id", "component", "size", "sketch").repartition("bucket", "tile")
             .sortWithinPartitions("bucket", "tile"))
 
 
 def _first_tiles(buckets: DataFrame) -> DataFrame:
     """Large buckets cut into slices, each a tile of its own."""
     slices = F.when(F.col("members") > FIRST_ROWS, F.ceil(F.col("members") * 2 / FIRST_ROWS)).otherwise(1)
-    return _in_tiles(buckets.withColumn("component", F.col("id"))
+    return _in_tiles(buckets.withColumn("component", F.col("id")).withColumn("part", F.col("id"))
                      .withColumn("tile", F.pmod(F.xxhash64("id", "bucket"), slices).cast("int")))
 
 
@@ -198,8 +213,9 @@ def _all_tiles(rows: DataFrame) -> DataFrame:
         F.pmod(dealt, F.col("_rest")))
     met = F.when(large & in_main, F.col("_rest")).otherwise(F.col("_rest") + F.col("_main"))
     cut = cut.withColumn("_s", own.cast("int")).withColumn("_t", F.explode(F.sequence(F.lit(0), met - 1)))
-    return _in_tiles(cut.withColumn(
-        "tile", F.least("_s", "_t") * (F.col("_rest") + F.col("_main")) + F.greatest("_s", "_t")))
+    # Rows of one slice meet in the tile that this slice has with itself, and in no other.
+    return _in_tiles(cut.withColumn("part", F.when(F.col("_s") == F.col("_t"), F.col("id")).otherwise(-1 - F.col("_s")))
+                     .withColumn("tile", F.least("_s", "_t") * (F.col("_rest") + F.col("_main")) + F.greatest("_s", "_t")))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -226,7 +242,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     offer, open_ = 1, True
     while open_:
         rows = _first_tiles(buckets) if labels is None else _all_tiles(_labelled(buckets, labels))
-        offers = rows.mapInPandas(_offers(offer), "bucket long, a long, b long, flipped int, more boolean")
+        offers = rows.mapInPandas(_offers(offer, labels is not None), "bucket long, a long, b long, flipped int, more boolean")
         if labels is None:
             # First only the nearest partner of all; that alone joins most groups.
             offers = offers.groupBy("a").agg(F.min_by("b", F.struct("flipped", "b")).alias("b"))
@@ -240,10 +256,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         fresh = pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")
         tried = pairs if tried is None else tried.unionByName(fresh)
         found = cut_lineage(_confirmed(fresh, texts), "confirmed")
-        links = found if links is None else links.unionByName(found)
-        labels = cut_lineage(components(links), "labels")
-        links = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        offer *= 8
+        if labels is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = cut_lineage(components(links), "labels")
+            links = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        offer = 2 if offer == 1 else offer * 64
 
     members = sets.select("set_a", "set_b", "id").join(labels, "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
