@@ -39,12 +39,11 @@ def top_artists(songplays: DataFrame, artists: DataFrame, n: int = 10) -> DataFr
 
 
 def top_users(songplays: DataFrame, n: int = 20) -> DataFrame:
-    total = songplays.count()
     counts = songplays.groupBy("user_id").agg(F.count(F.lit(1)).alias("plays"))
     top = top_n(counts, [F.desc("plays"), F.asc_nulls_first("user_id")],
                 [-F.col("plays"), F.col("user_id")], n)
-    return top.select("rank", "user_id", "plays",
-                      (F.col("plays") / F.lit(float(max(total, 1)))).alias("share"))
+    total = counts.agg(F.sum("plays")).scalar()
+    return top.select("rank", "user_id", "plays", (F.col("plays") / total).alias("share"))
 
 
 def plays_by_hour(songplays: DataFrame, time: DataFrame) -> DataFrame:

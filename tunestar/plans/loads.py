@@ -193,7 +193,7 @@ def export_songplays_by_month(songplays: DataFrame, out_root: str) -> DataFrame:
     by_month = songplays.withColumn("year", F.year("start_time").cast("int")) \
                         .withColumn("month", F.month("start_time").cast("int"))
     folder = SnapshotFolder(songplays.sparkSession, out_root)
-    folder.write(by_month, partition_by=("year", "month"))
+    folder.write(by_month.hint("rebalance", "year", "month"), partition_by=("year", "month"))
     return folder.read().groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 

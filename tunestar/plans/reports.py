@@ -37,13 +37,19 @@ def _distinct_with_null(c: str) -> Column:
 
 
 def user_attribute_drift(plays: DataFrame) -> DataFrame:
-    """Users whose plays disagree on name, gender or level (null counts as a value)."""
-    out = plays.groupBy("user_id").agg(
+    """Users whose plays disagree on name, gender or level (null counts as a value).
+
+    Plays are first counted per combination of values, so the distinct counts see a few
+    rows per user instead of every play.
+    """
+    combinations = plays.groupBy("user_id", "first_name", "last_name", "gender", "level").agg(
+        F.count(F.lit(1)).alias("plays"))
+    out = combinations.groupBy("user_id").agg(
         _distinct_with_null("first_name").alias("first_names"),
         _distinct_with_null("last_name").alias("last_names"),
         _distinct_with_null("gender").alias("genders"),
         _distinct_with_null("level").alias("levels"),
-        F.count(F.lit(1)).alias("plays"))
+        F.sum("plays").alias("plays"))
     return out.where((F.col("first_names") > 1) | (F.col("last_names") > 1)
                      | (F.col("genders") > 1) | (F.col("levels") > 1)).select(
         "user_id", *[F.col(c).cast("long").alias(c) for c in ("first_names", "last_names", "genders", "levels")],
