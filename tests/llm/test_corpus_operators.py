@@ -146,6 +146,18 @@ def test_leaks_are_found_when_edited_and_clean_texts_are_not(spark, documents):
     assert kept.count() == documents.count() and decontamination.find_leaks(planted, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 5, 1000])
+def test_leaks_are_found_however_many_documents_share_them(spark, copies):
+    edited, quoted = (_prose(2000 + i, 40, "ijklmnop") for i in range(2))
+    words = edited.split()
+    words[4::5] = ["changed"] * 8
+    held = [" ".join(words), " ".join(quoted.split()[:18])]
+    rows = [(2 * i + k, f"{_prose(i, 20)} {part} {_prose(i + 1, 20)}") for i in range(copies) for k, part in enumerate(held)]
+    benchmark = spark.createDataFrame([(0, edited), (1, quoted)], "item_id long, text string")
+    got = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i % 2) for i in range(2 * copies)} and len(got) == 2 * copies
+
+
 def test_mixed_languages_are_told_apart(spark, documents):
     alphabets = {"aa": "abcdefg", "bb": "mnopqrs", "cc": "tuvwxyz"}
     training = spark.createDataFrame([(_prose(i, 300, a), lang) for lang, a in alphabets.items() for i in range(5)]

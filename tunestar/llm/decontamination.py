@@ -1,10 +1,10 @@
 """Find benchmark items inside training documents, exact or edited.
 
-Rare word n-grams of the test items are the seeds: a seed is rare when no more
-documents hold it than four times the median of its item, so an item copied into
-thousands of documents keeps its seeds. Each seed hit places an item in a window of a
-document, and Smith-Waterman alignment over words scores the window, which finds copies
-with words changed, dropped or added.
+The word n-grams of the test items are the seeds. Each seed hit places an item in a
+window of a document, however many documents hold the seed, so copies are found alike in
+one document and in thousands. Smith-Waterman alignment over words scores the window,
+which finds copies with words changed, dropped or added; windows that hold too few words
+of the item to reach the least score are left out before.
 
 The items are taken in blocks of bounded size; every block is compared with all
 documents, whose texts never leave their partition.
@@ -28,7 +28,6 @@ SEED_WORDS = 3
 LEAST_WORDS = 8
 LEAST_SCORE = 0.4
 BLOCK_WORDS = 1_000_000
-RARE_FACTOR = 4
 PENALTY = 1.0
 _TABLE_BITS = 22
 _ALIGNED = "doc_id long, item_id long, score double, first_word long, last_word long"
@@ -45,15 +44,13 @@ class Block(NamedTuple):
     table: np.ndarray
 
 
-def _block(ids: list[int], words: list[np.ndarray], keep: np.ndarray | None = None) -> Block:
+def _block(ids: list[int], words: list[np.ndarray]) -> Block:
     grams = [ngram_hashes(w, SEED_WORDS) for w in words]
     seeds = np.concatenate(grams)
     items = np.repeat(np.arange(len(ids)), [len(g) for g in grams])
     places = np.concatenate([np.arange(len(g)) for g in grams])
     order = np.argsort(seeds, kind="stable")
     seeds, items, places = seeds[order], items[order], places[order]
-    if keep is not None:
-        seeds, items, places = seeds[keep], items[keep], places[keep]
     table = np.zeros(1 << _TABLE_BITS, dtype=bool)
     table[seeds >> np.uint64(64 - _TABLE_BITS)] = True
     return Block(np.array(ids), words, seeds, items, places, table)
@@ -82,14 +79,27 @@ def _hits(block: Block, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[same], row[same]
 
 
+def _padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows as one table, and which of its cells they fill."""
+    known = np.arange(max(map(len, rows))) < np.array([len(x) for x in rows])[:, None]
+    table = np.zeros(known.shape, np.uint64)
+    table[known] = np.concatenate(rows)
+    return table, known
+
+
+def shared_words(items: list[np.ndarray], windows: list[np.ndarray]) -> np.ndarray:
+    """Share of each item's words that its window holds: no alignment scores higher."""
+    (left, known_l), (right, known_r) = _padded(items), _padded(windows)
+    held = np.zeros(len(items))
+    for i in range(left.shape[1]):
+        held += ((left[:, i:i + 1] == right) & known_r).any(axis=1) & known_l[:, i]
+    return held / known_l.sum(axis=1)
+
+
 def align(items: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of each item with its window: score per item word, and where it ends."""
-    m, w = max(map(len, items)), max(map(len, windows))
-    left, right = np.zeros((len(items), m), np.uint64), np.zeros((len(items), w), np.uint64)
-    known_l, known_r = np.zeros(left.shape, bool), np.zeros(right.shape, bool)
-    for i, (a, b) in enumerate(zip(items, windows)):
-        left[i, :len(a)], known_l[i, :len(a)] = a, True
-        right[i, :len(b)], known_r[i, :len(b)] = b, True
+    (left, known_l), (right, known_r) = _padded(items), _padded(windows)
+    m, w = left.shape[1], right.shape[1]
     steps = np.arange(w + 1, dtype=np.float32) * PENALTY
     row, best, end = (np.zeros((len(items), w + 1), np.float32), np.zeros(len(items), np.float32),
                       np.zeros(len(items), np.int64))
@@ -106,7 +116,7 @@ def align(items: list[np.ndarray], windows: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _windows(block: Block, words: np.ndarray) -> list[tuple[int, int, int]]:
-    """(item row, start, end) of the parts of a document that rare seeds point at."""
+    """(item row, start, end) of the parts of a document that seeds point at."""
     at, row = _hits(block, words)
     found = set()
     for p, r in zip(at.tolist(), row.tolist()):
@@ -128,10 +138,11 @@ def _aligned(block, least_score: float) -> Callable:
             held, rows = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = word_hashes(text)
-                held += [(doc_id, item, start, words[start:end].copy()) for item, start, end in _windows(b, words)]
-                if len(held) >= 512:
-                    rows += _scored(b, held, least_score)
-                    held = []
+                for item, start, end in _windows(b, words):
+                    held.append((doc_id, item, start, words[start:end].copy()))
+                    if len(held) >= 512:
+                        rows += _scored(b, held, least_score)
+                        held = []
             yield pd.DataFrame(rows + _scored(b, held, least_score),
                                columns=["doc_id", "item_id", "score", "first_word", "last_word"])
     return run
@@ -143,6 +154,10 @@ def _scored(block: Block, held: list[tuple], least_score: float) -> list[tuple]:
     rows = []
     for i in range(0, len(held), 128):
         part = held[i:i + 128]
+        shared = shared_words([block.words[h[1]] for h in part], [h[3] for h in part])
+        part = [h for h, s in zip(part, shared) if s >= least_score]
+        if not part:
+            continue
         scores, ends = align([block.words[h[1]] for h in part], [h[3] for h in part])
         part = [(h, float(s), int(e)) for h, s, e in zip(part, scores, ends) if s >= least_score]
         if part:
@@ -152,18 +167,6 @@ def _scored(block: Block, held: list[tuple], least_score: float) -> list[tuple]:
     return rows
 
 
-def _counted(block) -> Callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        b = block.value
-        total = np.zeros(len(b.seeds), dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(_hits(b, word_hashes(text))[1])] += 1
-        rows = np.flatnonzero(total)
-        yield pd.DataFrame({"seed": rows, "documents": total[rows]})
-    return run
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """(doc_id, item_id, score, first_word, last_word): benchmark items found in documents.
 
@@ -177,16 +180,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
     texts = documents.select("doc_id", "text").where("text is not null")
     found = spark.createDataFrame([], _ALIGNED)
     for ids, words in _blocks(benchmark):
-        sent = spark.sparkContext.broadcast(block := _block(ids, words))
-        counts = (texts.select("text").mapInPandas(_counted(sent), "seed long, documents long")
-                  .groupBy("seed").agg(F.sum("documents").alias("documents")).toPandas())
-        held = np.zeros(len(block.seeds), dtype=np.int64)
-        held[counts["seed"].to_numpy(dtype=np.int64)] = counts["documents"]
-        held = held[np.searchsorted(block.seeds, block.seeds)]
-        middle = pd.Series(held).groupby(block.items).median().to_numpy()
-        rare = _block(ids, words, held <= RARE_FACTOR * np.maximum(middle[block.items], 1))
-        sent.unpersist()
-        sent = spark.sparkContext.broadcast(rare)
+        sent = spark.sparkContext.broadcast(_block(ids, words))
         found = found.unionByName(cut_lineage(texts.mapInPandas(_aligned(sent, least_score), _ALIGNED), "leaks"))
         sent.unpersist()
     best = F.max(F.struct("score", (-F.col("first_word")).alias("_first"), "last_word")).alias("best")
