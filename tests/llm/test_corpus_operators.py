@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -280,6 +281,22 @@ def test_license_notices_are_found(spark, documents):
     assert licenses.scan_licenses(documents).count() == 0
 
 
+def test_whole_license_texts_and_wrapped_notices_are_found(spark):
+    texts = list(licenses.TEXTS)
+    permission = next(text for name, text in licenses.TEMPLATES if text.startswith("Permission"))
+    opening = next(text for name, text in licenses.TEMPLATES if text.startswith("Redistribution"))
+    texts += [("MIT", permission), ("BSD", opening)]
+    # Every text stands in made-up prose: wrapped at 60 characters, and on one line.
+    forms = (lambda t: textwrap.fill(t, 60), lambda t: " ".join(t.split()))
+    rows = [(2 * i + k, f"{_prose(i, 300)}\n{form(text)}\n{_prose(i + 1, 50)}")
+            for i, (_, text) in enumerate(texts) for k, form in enumerate(forms)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    whole = got[got["dice"] > 0.95]
+    assert {(2 * i + k, name) for i, (name, _) in enumerate(texts) for k in (0, 1)} <= set(zip(whole["doc_id"], whole["license"]))
+    mit = next(i for i, (name, _) in enumerate(texts) if name == "MIT")
+    assert got.loc[got["doc_id"] == 2 * mit, ["license", "notices"]].values.tolist() == [["MIT", 1]]
+
+
 @pytest.mark.parametrize("run", [
     near_duplicates.near_duplicates, line_spread.remove_shared_lines, licenses.scan_licenses, source_mix.mixed_documents,
     lambda d: language_mix.language_mixtures(d, d), shards.shard_documents, source_mix.mix_sources,

@@ -4,13 +4,18 @@ Sentences of every text are normalised and compared with licence templates by th
 coefficient over word bigrams. A sentence much shorter or longer than a template cannot
 reach the threshold, so its size alone rules out most templates before any comparison,
 and a text without any telling word of a template is not cut into sentences at all.
+
+Whole licence texts, their standard notices and the same sentences are also compared with
+every run of as many words in a text, across sentences and lines. Only texts that hold
+enough bigrams of a template to reach the threshold anywhere are searched for it.
 """
 
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAST_DICE = 0.75
@@ -38,6 +43,10 @@ TEMPLATES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 )
 
+#: Whole licence texts, and the notices that their authors ask to put into source files.
+TEXTS = tuple((path.stem, path.read_text(encoding="utf-8"))
+              for path in sorted((Path(__file__).parent / "license_texts").rglob("*.txt")))
+
 #: Words too common to tell a licence notice from other text.
 COMMON_WORDS = frozenset("a all and any are as at by for from has in is may not of or that the this to under use with you".split())
 
@@ -77,13 +86,72 @@ def telling_words(bigrams: list[str], least_dice: float) -> set[str]:
     return told
 
 
+def _hashed_bigrams(text: Column) -> Column:
+    """A number for every pair of neighbouring words, in order."""
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    pairs = lambda w: F.greatest(F.size(w) - 1, F.lit(0))
+    # The outer transform names the words, so that they are cut once.
+    return F.transform(F.array(words), lambda w: F.zip_with(
+        F.slice(w, 1, pairs(w)), F.slice(w, 2, pairs(w)), lambda a, b: F.xxhash64(a, b)))[0]
+
+
+def find_passages(documents: DataFrame, templates: tuple[tuple[str, str], ...], least_dice: float) -> DataFrame:
+    """(doc_id, license, dice, notices): runs of words as long as a template and similar to it.
+
+    A passage does not count when a more similar one covers most of its words.
+    """
+    known = (documents.sparkSession.range(1)
+             .select(F.posexplode(F.array(*[F.struct(F.lit(n).alias("license"), F.lit(t).alias("text")) for n, t in templates])))
+             .select(F.col("pos").alias("template"), "col.license", _once(_hashed_bigrams(F.col("col.text"))).alias("own"))
+             .select("template", "license", F.size("own").alias("length"), _once(F.array_distinct("own")).alias("own")))
+    least = F.size("own") * (least_dice / (2 - least_dice))
+    held = (documents.where("text is not null")
+            .select("doc_id", F.monotonically_increasing_id().alias("row"), _once(_hashed_bigrams(F.col("text"))).alias("bigrams"))
+            .join(F.broadcast(known), (F.size("bigrams") >= least) & (F.size(F.array_intersect("bigrams", "own")) >= least)))
+
+    # A bigram counts once in a run of words: for the starts after its last occurrence before.
+    key = ["row", "template"]
+    last = F.lag("pos", 1, -1).over(Window.partitionBy(*key, "bigram").orderBy("pos"))
+    fixed = ["doc_id", "license", "length", "size"]
+    placed = (held.select(*key, "doc_id", "license", "length", F.size("own").alias("size"), F.posexplode("bigrams").alias("pos", "bigram"))
+              .join(F.broadcast(known.select("template", F.explode("own").alias("bigram"), F.lit(1).alias("shared"))),
+                    ["template", "bigram"], "left")
+              .repartition(*key).withColumn("first", F.greatest(last + 1, F.col("pos") - F.col("length") + 1, F.lit(0))))
+    turns = placed.select(*key, *fixed, F.coalesce("shared", F.lit(0)).alias("shared"), F.explode(F.array(
+        F.struct(F.col("first").alias("start"), F.lit(1).alias("step")),
+        F.struct((F.col("pos") + 1).alias("start"), F.lit(-1).alias("step")))).alias("turn"))
+    upto = Window.partitionBy(*key).orderBy("start")
+    runs = (turns.groupBy(*key, *fixed, F.col("turn.start").alias("start"))
+            .agg(F.sum("turn.step").alias("all"), F.sum(F.col("turn.step") * F.col("shared")).alias("shared"))
+            .withColumn("dice", 2.0 * F.sum("shared").over(upto) / (F.sum("all").over(upto) + F.col("size")))
+            .where(F.col("dice") >= least_dice))
+
+    apart = (F.col("start") - F.lag("start").over(upto) >= F.col("length") / 2).cast("int")
+    passages = (runs.withColumn("passage", F.sum(F.coalesce(apart, F.lit(0))).over(upto))
+                .groupBy(*key, "doc_id", "license", "length", "passage")
+                .agg(F.max("dice").alias("dice"), F.max_by("start", F.struct("dice", -F.col("start"))).alias("start"),
+                     # Copies without a gap are one passage of several lengths.
+                     (1 + F.floor((F.max("start") - F.min("start")) / F.col("length"))).alias("notices"))
+                .withColumn("end", F.col("start") + F.col("length") * F.col("notices"))
+                .select("row", "doc_id", F.struct((-F.col("dice")).alias("dice"), "license", "template", "start", "end", "notices").alias("found"))
+                .groupBy("row", "doc_id").agg(F.collect_list("found").alias("found")))
+    covers = lambda b, a: F.least(a["end"], b["end"]) - F.greatest(a["start"], b["start"]) > (a["end"] - a["start"]) / 2
+    best = passages.select("doc_id", _once(F.filter("found", lambda a: ~F.exists("found", lambda b: (b < a) & covers(b, a)))).alias("found"))
+    # A sentence of a longer passage of the same licence is no further notice.
+    part = F.exists("found", lambda b: (b["license"] == F.col("best.license")) & covers(b, F.col("best"))
+                    & (b["end"] - b["start"] > F.col("best.end") - F.col("best.start")))
+    return (best.select("doc_id", "found", F.explode("found").alias("best")).groupBy("doc_id", "best.license")
+            .agg(F.max(-F.col("best.dice")).alias("dice"), F.sum(F.when(part, 0).otherwise(F.col("best.notices"))).alias("notices")))
+
+
 def scan_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
-                  least_dice: float = LEAST_DICE) -> DataFrame:
+                  least_dice: float = LEAST_DICE, texts: tuple[tuple[str, str], ...] = TEXTS) -> DataFrame:
     """(doc_id, license, dice, notices) for every document and licence it names.
 
-    ``dice`` is the best similarity of its sentences with a template of the licence and
-    ``notices`` the number of sentences that reach ``least_dice``; a sentence counts for
-    its most similar template, ties going to the first by name. Null and empty texts name
+    ``dice`` is the best similarity of its sentences with a template of the licence, or of
+    its passages with a template or a whole text; ``notices`` is the number of sentences or
+    of passages that reach ``least_dice``, whichever is greater. A sentence counts for its
+    most similar template, ties going to the first by name. Null and empty texts name
     none; further columns are ignored; an empty table gives an empty result.
     """
     pairs = [(name, template_bigrams(text)) for name, text in templates]
@@ -100,5 +168,7 @@ def scan_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] =
         (-2.0 * F.size(F.array_intersect("bigrams", t["bigrams"])) / (F.size("bigrams") + F.size(t["bigrams"]))).alias("dice"),
         t["license"].alias("license")))
     best = bigrams.select("doc_id", _once(F.array_min(scores)).alias("best"))
-    return (best.where(-F.col("best.dice") >= least_dice).groupBy("doc_id", F.col("best.license").alias("license"))
-            .agg(F.max(-F.col("best.dice")).alias("dice"), F.count(F.lit(1)).alias("notices")))
+    sentences = (best.where(-F.col("best.dice") >= least_dice).groupBy("doc_id", F.col("best.license").alias("license"))
+                 .agg(F.max(-F.col("best.dice")).alias("dice"), F.count(F.lit(1)).alias("notices")))
+    return (sentences.unionByName(find_passages(documents, (*templates, *texts), least_dice)).groupBy("doc_id", "license")
+            .agg(F.max("dice").alias("dice"), F.max("notices").alias("notices")))
