@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestar.llm.decontamination import find_leaks
+from tunestar.llm.fill_middle import fill_in_middle, restored
 from tunestar.llm.language_mix import held_out, language_mixtures
+from tunestar.llm.lexical_search import search_documents
 from tunestar.llm.licenses import scan_licenses
 from tunestar.llm.line_spread import remove_shared_lines
 from tunestar.llm.near_duplicates import near_duplicates
+from tunestar.llm.packing import pack_documents
 from tunestar.llm.page_text import extract_pages
 from tunestar.llm.quality import quality_scores
 from tunestar.llm.shards import shard_documents
@@ -82,3 +85,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that documents name."""
     return scan_licenses(_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    return pack_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle text, with digests of it and of the text it restores."""
+    return fill_in_middle(_table(spark, folder, "documents")).select(
+        "doc_id", "n", "form", F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

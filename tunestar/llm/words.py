@@ -39,7 +39,7 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def _pieces(data: bytes) -> Iterator[bytes]:
+def pieces_between_words(data: bytes) -> Iterator[bytes]:
     """The text in pieces that end between words, so working memory stays bounded."""
     start = 0
     while len(data) - start > PIECE_BYTES:
@@ -54,7 +54,7 @@ def _pieces(data: bytes) -> Iterator[bytes]:
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash per word of the text, in order; empty for null or blank text."""
     found = []
-    for piece in _pieces((text or "").encode("utf-8", "surrogatepass").lower()):
+    for piece in pieces_between_words((text or "").encode("utf-8", "surrogatepass").lower()):
         inside = np.frombuffer(b"\0" + piece.translate(_GAPS) + b"\0", dtype=np.uint8)
         turns = np.flatnonzero(inside[1:] != inside[:-1])
         if len(turns):
