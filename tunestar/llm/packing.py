@@ -33,7 +33,7 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 
 _ID_BYTES = 4
-_WORDS_HELD = 400_000
+_WORDS_HELD = 800_000
 _FLUSH_BYTES = 8 << 20
 #: Places inside ASCII words at which the vocabulary always starts a new word.
 _SEAM = re.compile(rb"(?<=[a-z])(?=[^a-z\s\x80-\xff])|(?<=[0-9])(?=[^\s\x80-\xff])")
@@ -50,18 +50,27 @@ class WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._words: dict[bytes, bytes] = {}
-        self._stems: dict[bytes, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [np.array(found.ids, dtype="<u4").tobytes()
                 for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[bytes]) -> None:
-        stems = [line.split() for line in _SEAM.sub(b" ", b"\n".join(words)).split(b"\n")]
-        new = list({stem for line in stems for stem in line if stem not in self._stems})
-        self._stems.update(zip(new, self._encoded([stem.decode("utf-8", "replace") for stem in new])))
-        self._words.update((word, b"".join(map(self._stems.__getitem__, line))) for word, line in zip(words, stems))
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new words; those of letters alone share a call."""
+        texts = {word: word.decode("utf-8", "replace") for word in new}
+        words = {word: text for word, text in texts.items() if text.isalpha()}
+        joined = self._encoded([" ".join(words.values())])[0]
+        ends = (np.flatnonzero(self._ends_word[np.frombuffer(joined, "<u4")]) + 1) * _ID_BYTES
+        if len(ends) != len(words):  # the vocabulary knows other letters
+            words, ends = {}, ends[:0]
+        self._words.update((word, joined[start:end]) for word, start, end
+                           in zip(words, [0, *ends.tolist()], ends.tolist()))
+        others = [word for word in new if word not in words]
+        self._words.update(zip(others, self._encoded([texts[word] for word in others])))
 
     def __call__(self, text: str | None) -> bytes:
         data = (text or "").encode("utf-8", "replace")
@@ -69,11 +78,10 @@ class WordIds:
             return self._encoded([text])[0]
         found = []
         for piece in pieces_between_words(data.lower()):
-            for memory in (self._words, self._stems):
-                if len(memory) > _WORDS_HELD:
-                    memory.clear()
-            words = piece.split()
-            new = [word for word in dict.fromkeys(words) if word not in self._words]
+            if len(self._words) > _WORDS_HELD:
+                self._words.clear()
+            words = _SEAM.sub(b" ", piece).split()
+            new = [word for word in set(words) if word not in self._words]
             if new:
                 self._learn(new)
             found += map(self._words.__getitem__, words)
