@@ -9,7 +9,7 @@ from tunestar.functions.columns import is_valid_user_id
 from tunestar.plans import loads
 from tunestar.schemas import LOG_RAW, SONG_RAW
 from tunestar.sources.files import read_log_files
-from tunestar.sources.warehouse import Warehouse
+from tunestar.sources.warehouse import work_warehouse
 from tunestar.streaming.ingest import dedup_events
 
 
@@ -37,16 +37,15 @@ def test_hidden_files_are_not_read(spark, tmp_path):
     assert [r[0] for r in got] == ["log_data/2019/01/a.json"]
 
 
-def test_reset_forgets_rejected_users_and_reruns_add_no_rejections(spark, scratch):
-    wh = Warehouse(spark, scratch)
+def test_reset_forgets_rejected_users_and_reruns_add_no_rejections(spark):
+    wh = work_warehouse(spark, "rules")
     songs = spark.createDataFrame([], SONG_RAW).withColumn("file_path", F.lit(""))
     logs = lambda gender: spark.createDataFrame([_event(10**12, gender=gender)], LOG_RAW).withColumn("file_path", F.lit("a"))
     loader = loads.Loader(wh)
-    loader.reset()
     for _ in range(2):
         loads.load_all(wh, songs, logs("FF"))
     assert wh.read("users").count() == 0 and loader.quarantined_users().count() == 1
-    loader.reset()
+    wh.reset()
     loads.load_all(wh, songs, logs("F"))
     assert wh.read("users").count() == 1
 

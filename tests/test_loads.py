@@ -7,7 +7,7 @@ from tunestar import jobs
 from tunestar.plans import loads
 from tunestar.plans import dimensions as dims
 from tunestar.sources import tables
-from tunestar.sources.warehouse import Warehouse
+from tunestar.sources.warehouse import work_warehouse
 
 FOLDER = "sf0.001"
 
@@ -18,10 +18,8 @@ def _rows(df, drop=()):
 
 @pytest.fixture(scope="module")
 def loaded(spark, data_root):
-    from tunestar.session import new_work_dir
     folder = f"{data_root}/{FOLDER}"
-    wh = Warehouse(spark, new_work_dir(spark, "loads-test"))
-    wh.reset()
+    wh = work_warehouse(spark, "loads-test")
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
     loads.load_all(wh, songs, logs)
     return wh, folder, songs, logs
@@ -44,11 +42,10 @@ def test_second_run_changes_nothing(spark, loaded):
     assert {t: _rows(wh.read(t)) for t in loads.STEPS} == before
 
 
-def test_interrupted_load_converges(spark, data_root, scratch):
+def test_interrupted_load_converges(spark, data_root):
     folder = f"{data_root}/{FOLDER}"
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
-    wh = Warehouse(spark, scratch)
-    wh.reset()
+    wh = work_warehouse(spark, "interrupted")
     loads.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
     first = logs.agg(F.min("file_path")).first()[0]
     loads.Loader(wh).load_logs(logs.where(F.col("file_path") == first), steps=("songplays",))
@@ -74,10 +71,9 @@ def test_incremental_load_keeps_prior_rows(spark, data_root):
 def test_monthly_export_round_trips(spark, data_root, scratch):
     folder = f"{data_root}/{FOLDER}"
     facts = jobs.Inputs(spark, folder).songplays()
-    counts = loads.export_songplays_by_month(facts, f"{scratch}/by_month")
+    counts = _rows(loads.export_songplays_by_month(facts, f"{scratch}/by_month"))
     again = loads.export_songplays_by_month(facts, f"{scratch}/by_month")
-    assert _rows(counts) == _rows(again)
+    assert counts == _rows(again)
     assert sum(r.rows for r in again.collect()) == facts.count()
-    from tunestar.sources.warehouse import SnapshotFolder
-    back = SnapshotFolder(spark, f"{scratch}/by_month").read().drop("year", "month")
+    back = loads.songplays_by_month(spark, f"{scratch}/by_month").drop("year", "month")
     assert _rows(back) == _rows(facts)

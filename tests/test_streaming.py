@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -10,8 +11,8 @@ from tunestar.plans import dimensions as dims
 from tunestar.plans import loads
 from tunestar.plans.plays import valid_plays
 from tunestar.sources.files import read_log_files
-from tunestar.sources.warehouse import Warehouse
-from tunestar.streaming import ingest
+from tunestar.sources.warehouse import work_warehouse
+from tunestar.streaming import ingest, sessions
 
 DAY_MS = 86_400_000
 T0 = 1546300800000  # 2019-01-01 00:00:00 UTC
@@ -51,20 +52,16 @@ def _rows(df):
 
 def test_stream_load_equals_batch_load(spark, scratch):
     logs = _tree(scratch)
-    wh = Warehouse(spark, f"{scratch}/warehouse")
-    wh.reset()
-    ingest.ingest_logs(spark, logs, wh.root, f"{scratch}/checkpoint", max_files_per_trigger=1,
-                       compact_every=2)
-    assert len(wh.visible_paths("songplays")) == 2  # compacted after batch 2, then one append
+    wh = work_warehouse(spark, "streamed")
+    ingest.ingest_logs(wh, logs, f"{scratch}/checkpoint", max_files_per_trigger=1, compact_every=2)
     batch = read_log_files(spark, logs)
     plays = valid_plays(batch)
     assert _rows(wh.read("time")) == _rows(dims.build_time(plays))
     assert _rows(wh.read("users")) == _rows(dims.build_users(plays))
     assert wh.read("songplays").count() == plays.count() == 7
-    again = ingest.ingest_logs(spark, logs, wh.root, f"{scratch}/checkpoint")
-    assert again.read("songplays").count() == 7  # nothing new, nothing loaded twice
-    other = Warehouse(spark, f"{scratch}/warehouse2")
-    other.reset()
+    ingest.ingest_logs(wh, logs, f"{scratch}/checkpoint")
+    assert wh.read("songplays").count() == 7  # nothing new, nothing loaded twice
+    other = work_warehouse(spark, "loaded")
     loads.Loader(other).load_logs(batch)
     assert _rows(other.read("songplays")) == _rows(wh.read("songplays"))
 
@@ -87,3 +84,36 @@ def test_stream_hourly_counts_include_late_rows(spark, scratch):
         dt.datetime(2019, 1, 2, 0): (1, 1),
         dt.datetime(2019, 1, 3, 0): (1, 1),
     }
+
+
+def _sessions(events):
+    """(user, started, ended, events, plays) by a walk over each user's events in time order."""
+    found = []
+    for event in sorted((e for e in events if e["userId"]), key=lambda e: (e["userId"], e["ts"])):
+        user, ts, play = int(event["userId"]), event["ts"], event["page"] == "NextSong"
+        if not found or found[-1][0] != user or ts - found[-1][2] > sessions.GAP_MS:
+            found.append([user, ts, ts, 0, 0])
+        found[-1][2:] = ts, found[-1][3] + 1, found[-1][4] + play
+    return sorted((u, dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=a), dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=b), n, p)
+                  for u, a, b, n, p in found)
+
+
+def test_followed_sessions_equal_a_batch_cut_also_after_restarts(spark, scratch):
+    rnd = random.Random(1)
+    gap = sessions.GAP_MS
+    batches = [[_event(str(rnd.randint(1, 3)), T0 + rnd.randrange(40) * gap // 2 + rnd.choice((0, 0, 1)), i,
+                       page=rnd.choice(["NextSong", "Home"])) for i in range(25)] for _ in range(4)]
+    batches[1] += [_event("", T0, 0), _event("7", T0, 0), _event("7", T0 + 2 * gap, 1)]
+    batches[2] += [_event("7", T0 + gap, 2)]  # joins two written sessions
+    os.makedirs(f"{scratch}/events")
+    for i, events in enumerate(batches):
+        with open(f"{scratch}/events/{i}.json", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(json.dumps(e) for e in events))
+        stream = (spark.readStream.schema("userId string, ts long, page string").option("maxFilesPerTrigger", 1)
+                  .json(f"{scratch}/events"))
+        if i != 2:  # two files wait for the last run
+            sessions.follow_sessions(stream, f"{scratch}/sessions", f"{scratch}/checkpoint")
+            seen = [e for batch in batches[:i + 1] for e in batch]
+            assert _rows(sessions.followed_sessions(spark, f"{scratch}/sessions")) == _sessions(seen)
+    closed = sessions.followed_sessions(spark, f"{scratch}/sessions", closed_at_ms=T0 + 3 * gap)
+    assert _rows(closed) == [s for s in _sessions(seen) if s[2] < dt.datetime(2019, 1, 1) + dt.timedelta(milliseconds=2 * gap)]

@@ -11,19 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.operators import components
+from tunestar.operators import components, misspelt
 from tunestar.operators import enrich as E
 from tunestar.operators.enrich import build_catalog, empty_catalog, enrich
 from tunestar.operators.runs import level_history
 from tunestar.operators.upsert import upsert
-from tunestar.plans import analytics, approx, audit, listening, quality, reports
+from tunestar.plans import (analytics, approx, audience, audit, backfill, churn, level_updates, listening, publish, quality,
+                            recommend, repair, reports)
 from tunestar.plans import dimensions as dims
 from tunestar.plans import plays as P
 from tunestar.plans import loads
 from tunestar.schemas import SONGPLAYS
-from tunestar.session import new_work_dir
+from tunestar.session import cut_lineage, new_work_dir
 from tunestar.sources import files, tables
-from tunestar.sources.warehouse import SnapshotFolder, Warehouse
+from tunestar.sources.warehouse import Warehouse, work_database, work_warehouse
 
 # ------------------------------------------------------------------ shared inputs
 
@@ -215,19 +216,15 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Every breach of the declared rules in warehouse tables stored as plain files."""
-    names = ("artists", "songs", "users", "time", "songplays")
-    return audit.audit_warehouse({n: tables.read_table(spark, folder, f"stored_{n}") for n in names}, fact_id="id")
+    return audit.audit_warehouse(_stored_warehouse(spark, folder), fact_id="id")
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write every rejected raw row with its rule to a quarantine folder; count them per file and rule."""
     inp = Inputs(spark, folder)
-    root = new_work_dir(spark, "quarantine")
-    songs = SnapshotFolder(spark, f"{root}/song_records")
-    logs = SnapshotFolder(spark, f"{root}/log_events")
-    songs.write(quality.rejected_song_records(inp.songs_raw(), inp.artists()))
-    logs.write(quality.rejected_log_events(inp.logs_raw()))
-    return quality.quarantine_counts(songs.read(), logs.read())
+    songs = cut_lineage(quality.rejected_song_records(inp.songs_raw(), inp.artists()), "rejected-song-records")
+    logs = cut_lineage(quality.rejected_log_events(inp.logs_raw()), "rejected-log-events")
+    return quality.quarantine_counts(songs, logs)
 
 
 # ------------------------------------------------------------------ analytics
@@ -384,6 +381,57 @@ def approx_top_songs(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_songs(Inputs(spark, folder).enriched_plays())
 
 
+# ------------------------------------------------------------------ audience and suggestions
+
+
+def songs_played_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each catalog song, the ten other songs that most of its listeners also play."""
+    return recommend.songs_played_together(recommend.listens(Inputs(spark, folder).enriched_plays()))
+
+
+def recommend_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten catalog songs for each listener that they have not played yet."""
+    listened = cut_lineage(recommend.listens(Inputs(spark, folder).enriched_plays()), "listens")
+    return recommend.recommend_songs(listened, recommend.songs_played_together(listened))
+
+
+def rolling_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly listeners as of every day, from stored daily summaries."""
+    sketches = cut_lineage(audience.daily_listener_sketches(Inputs(spark, folder).plays()), "daily-listeners")
+    return audience.rolling_listeners(sketches, {"listeners_7d": 7, "listeners_28d": 28})
+
+
+def plays_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.plays_with_subtotals(Inputs(spark, folder).enriched_plays())
+
+
+def match_misspelt_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog songs that unmatched plays probably mean."""
+    inp = Inputs(spark, folder)
+    catalog = inp.catalog()
+    return misspelt.match_misspelt(enrich(inp.plays(), catalog).where("song_id IS NULL"), catalog)
+
+
+def predict_churn(spark: SparkSession, folder: str, cutoff_ms: int = 1_550_448_000_000) -> DataFrame:
+    """Each listener's risk of not playing in the four weeks from the cutoff, by default 2019-02-18 UTC.
+
+    Learned from four fifths of the users. The model is stored in the work folder, beside the
+    share of pairs of other users that it ranks rightly.
+    """
+    events = tables.log_events(spark, folder)
+    held_out = F.pmod("user_id", F.lit(5)) == 0
+    habits = cut_lineage(churn.listener_habits(events, cutoff_ms), "listener-habits")
+    stopped = cut_lineage(churn.stopped_listeners(events, cutoff_ms), "stopped-listeners")
+    model = churn.fit_churn(habits, stopped.where(~held_out))
+    out = new_work_dir(spark, "churn")
+    model.save(f"{out}/model")
+    scored = cut_lineage(stopped.join(churn.churn_risk(model, habits), "user_id")
+                         .select("user_id", "stopped", held_out.alias("held_out"), "risk"), "churn-risk")
+    quality_reached = churn.ranking_quality(scored.where("held_out"))
+    spark.createDataFrame([(cutoff_ms, quality_reached)], "cutoff_ms long, ranked_rightly double").write.json(f"{out}/quality")
+    return scored
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 TABLE_COUNTS_SQL = """
@@ -428,13 +476,9 @@ def upsert_users_into_prior(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ warehouse loads
 
 
-def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    return Warehouse(spark, new_work_dir(spark, purpose))
-
-
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """New song and log rows applied to a warehouse seeded with the prior dimensions."""
-    wh = _warehouse(spark, "incremental")
+    wh = work_warehouse(spark, "incremental")
     loads.seed_warehouse(wh, tables.prior_artists(spark, folder), tables.prior_songs(spark, folder),
                             tables.prior_users(spark, folder))
     return loads.incremental_load(wh, tables.song_records(spark, folder), tables.log_events(spark, folder))
@@ -442,8 +486,7 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_load(spark: SparkSession, folder: str) -> DataFrame:
     """The full load run twice without a reset; counts after the second run."""
-    wh = _warehouse(spark, "replay")
-    wh.reset()
+    wh = work_warehouse(spark, "replay")
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
     loads.load_all(wh, songs, logs)
     loads.load_all(wh, songs, logs)
@@ -452,8 +495,7 @@ def replay_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
     """A load stopped after the dimensions and part of the facts, then retried without reset."""
-    wh = _warehouse(spark, "resume")
-    wh.reset()
+    wh = work_warehouse(spark, "resume")
     songs, logs = tables.song_records(spark, folder), tables.log_events(spark, folder)
     loads.load_all(wh, songs, logs, steps=("artists", "songs", "time", "users"))
     first_file = logs.agg(F.min("file_path")).first()[0]
@@ -466,3 +508,42 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
 def write_songplays_by_month(spark: SparkSession, folder: str) -> DataFrame:
     facts = Inputs(spark, folder).songplays()
     return loads.export_songplays_by_month(facts, new_work_dir(spark, "songplays-by-month"))
+
+
+def publish_warehouse(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """The five tables under their names in ``database``, in place of an earlier run's, and what each column holds."""
+    warehouse = Warehouse(spark, database, by_day=False) if database else work_warehouse(spark, "published", by_day=False)
+    warehouse.reset()
+    loads.load_all(warehouse, tables.song_records(spark, folder), tables.log_events(spark, folder))
+    return publish.describe_tables(spark, warehouse.database)
+
+
+def late_play_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays loaded against the prior catalog that get their ids once the new songs are loaded."""
+    warehouse = work_warehouse(spark, "backfill")
+    loads.seed_warehouse(warehouse, tables.prior_artists(spark, folder), tables.prior_songs(spark, folder),
+                         tables.prior_users(spark, folder))
+    logs = tables.log_events(spark, folder)
+    loads.Loader(warehouse).load_logs(logs, steps=("songplays",))
+    loads.Loader(warehouse).load_songs(tables.song_records(spark, folder))
+    return backfill.backfill_late_songs(warehouse, logs)
+
+
+def _stored_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    names = ("artists", "songs", "users", "time", "songplays")
+    return {name: tables.read_table(spark, folder, f"stored_{name}") for name in names}
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Mended copies of warehouse tables stored as plain files, and what became of each load's rows."""
+    return repair.repair_warehouse(_stored_warehouse(spark, folder), work_database(spark, "repaired"), fact_id="id")
+
+
+def update_level_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The level history of an older warehouse, carried on with the plays of new day files."""
+    database = work_database(spark, "levels")
+    level_updates.create_level_history(spark, database)
+    older = tables.read_table(spark, folder, "stored_songplays").drop("loaded_at").distinct()
+    level_updates.merge_plays(spark, database, older.withColumn("file_path", F.lit("stored_songplays")))
+    level_updates.merge_plays(spark, database, Inputs(spark, folder).plays())
+    return level_updates.stored_level_history(spark, database)

@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, node: str, via: str
                          .withColumn("component", F.col(node)))
     # Labels only decrease and are bounded below, so the loop ends.
     while True:
-        via_min = e.join(labels, node).groupBy(via).agg(F.min("component").alias("_m"))
+        # Written out, so that the join back can split a label that many nodes share.
+        via_min = cut_lineage(e.join(labels, node).groupBy(via).agg(F.min("component").alias("_m")))
         offered = e.join(via_min, via).groupBy(node).agg(F.min("_m").alias("_m"))
         stepped = (labels.join(offered, node, "left")
                    .select(node, F.least("component", F.coalesce("_m", "component")).alias("component")))

@@ -51,7 +51,7 @@ def enrich(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def lookup_song_ids(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog entries whose (title, name, duration) occurs among the plays."""
     keys = plays.select("song", "artist", "length").where(
-        F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull())
+        F.col("song").isNotNull() & F.col("artist").isNotNull() & F.col("length").isNotNull()).distinct()
     cond = ((F.col("title") == F.col("song")) & (F.col("name") == F.col("artist"))
             & (F.col("duration") == F.col("length")))
     return (catalog.join(keys, cond, "left_semi")

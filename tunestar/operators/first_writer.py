@@ -13,15 +13,16 @@ rows, removes the undecided rows that share a key with them, and repeats. The
 globally first undecided row is always accepted, so the loop ends; clean data
 finishes in one round and each further round only sees rows in conflict chains.
 
-Every step is a grouped minimum or an equi-join, so one very frequent key value
-is pre-aggregated map-side instead of landing whole in one task.
+Only key values that several rows share can defeat a row. Their first rows are
+written out, so the joins with them have a side of known size: it is broadcast when
+small, and one value shared by most rows is split over many tasks when it is not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,6 @@ from pyspark.sql import functions as F
 from tunestar.session import cut_lineage
 
 _ORD = "_fw_order"
-_STATUS = "_fw_status"
-_WIN, _LOST, _OPEN = "accepted", "skipped", "open"
 
 
 def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -57,39 +56,46 @@ def first_writer_wins(candidates: DataFrame, keys: Sequence[str], order: Sequenc
     first = F.min(F.struct(F.struct(*order, *rest).alias("_o"), *[F.col(c) for c in non_keys]))
     undecided = (undecided.groupBy(*keys).agg(first.alias("_r"))
                  .select(*keys, *[F.col(f"_r.{c}").alias(c) for c in non_keys])
-                 .withColumn(_ORD, F.struct(*order, *keys, *rest)))
+                 .withColumn(_ORD, F.struct(*order, *(k for k in keys if k not in order), *rest)))
+
+    if len(keys) == 1:
+        return undecided.select(*cols)
 
     # Every round accepts at least the globally first open row, so the loop ends.
     accepted: list[DataFrame] = []
     while True:
-        decided = cut_lineage(_decide_round(undecided, keys), "first-writer")
-        accepted.append(decided.where(F.col(_STATUS) == _WIN))
-        undecided = decided.where(F.col(_STATUS) == _OPEN).drop(_STATUS)
-        if undecided.count() == 0:
+        contested = _contested(undecided, keys)
+        decided = cut_lineage(_with_winners(undecided, contested, keys), "first-writer")
+        winners = decided.where("_win")
+        accepted.append(winners)
+        undecided = decided.where("NOT _win")
+        if undecided.isEmpty():
             break
-
-    out = accepted[0]
-    for part in accepted[1:]:
-        out = out.unionByName(part)
-    return out.select(*cols)
+        for key in keys:
+            undecided = undecided.join(winners.where(F.col(f"_shared_{key}")).select(key), key, "left_anti")
+        undecided = cut_lineage(undecided.select(*cols, _ORD), "first-writer")
+        if undecided.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, accepted).select(*cols)
 
 
-def _decide_round(undecided: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One round as a single plan: winners, rows they defeat (dropped), rows left open.
+def _contested(undecided: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys..., first): the first row's order for every key value that several rows share.
 
-    A winner is first (smallest order) in every one of its key groups; a row
-    that is not a winner but shares a key value with one loses for good.
+    Each row of the result has a value for one key and nulls for the others.
     """
-    flagged = undecided
-    for i, key in enumerate(keys):
-        first = undecided.groupBy(key).agg(F.min(_ORD).alias(f"_first{i}"))
-        flagged = flagged.join(first, on=key)
-    win = reduce(and_, [F.col(_ORD) == F.col(f"_first{i}") for i in range(len(keys))])
-    flagged = flagged.withColumn("_win", win)
-    for i, key in enumerate(keys):
-        beaten = flagged.groupBy(key).agg(F.max("_win").alias(f"_beaten{i}"))
-        flagged = flagged.join(beaten, on=key)
-    lost = reduce(or_, [F.col(f"_beaten{i}") for i in range(len(keys))])
-    status = F.when(F.col("_win"), F.lit(_WIN)).when(lost, F.lit(_LOST)).otherwise(F.lit(_OPEN))
-    return (flagged.withColumn(_STATUS, status).where(F.col(_STATUS) != _LOST)
-            .select(*undecided.columns, _STATUS))
+    one_key = [F.struct(*[(F.col(k) if k == key else F.lit(None).cast(undecided.schema[k].dataType)).alias(k)
+                          for k in keys]) for key in keys]
+    values = undecided.select(F.explode(F.array(*one_key)).alias("_k"), _ORD).select("_k.*", _ORD)
+    return cut_lineage(values.groupBy(*keys).agg(F.min(_ORD).alias("_first"), F.count(F.lit(1)).alias("_rows"))
+                       .where("_rows > 1").drop("_rows"), "contested-keys")
+
+
+def _with_winners(undecided: DataFrame, contested: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows marked ``_win`` if they come first wherever they share a key value."""
+    for key in keys:
+        first = contested.where(F.col(key).isNotNull()).select(key, F.col("_first").alias(f"_first_{key}"))
+        undecided = undecided.join(first, key, "left")
+    win = [F.coalesce(F.col(_ORD) == F.col(f"_first_{key}"), F.lit(True)) for key in keys]
+    shared = [F.col(f"_first_{key}").isNotNull().alias(f"_shared_{key}") for key in keys]
+    return undecided.withColumn("_win", reduce(and_, win)).select("*", *shared).drop(*(f"_first_{key}" for key in keys))

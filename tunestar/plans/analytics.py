@@ -125,7 +125,7 @@ def songs_by_decade(songs: DataFrame, songplays: DataFrame) -> DataFrame:
 
 
 def songs_never_played(songs: DataFrame, songplays: DataFrame) -> DataFrame:
-    played = songplays.where(F.col("song_id").isNotNull()).select("song_id")
+    played = songplays.where(F.col("song_id").isNotNull()).select("song_id").distinct()
     return songs.join(played, "song_id", "left_anti").select("song_id", "title", "artist_id", "year")
 
 

@@ -7,30 +7,30 @@ without a reset, and a second run over the same input changes nothing:
 
 * artists and songs: insert-if-absent on every unique key (first writer wins);
 * time: insert timestamps not yet present;
-* users: type-1 upsert of ``level`` (rewritten as a new snapshot of the table);
+* users: type-1 upsert of ``level`` (the table is rewritten);
 * songplays: insert rows whose repeatable id is not yet present.
 
-Rejected raw rows are written, with their rule, to a quarantine folder beside
-the tables instead of stopping the load at the first bad row.
+Rejected raw rows are written, with their rule, to quarantine tables beside
+the others instead of stopping the load at the first bad row.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestar.operators.enrich import build_catalog
 from tunestar.operators.upsert import upsert
 from tunestar.plans import dimensions as dims
 from tunestar.plans import quality
 from tunestar.plans.plays import valid_plays
-from tunestar.schemas import USERS
+from tunestar.schemas import SONGPLAYS, USERS
 from tunestar.session import cut_lineage
 from tunestar.sources.files import read_log_files, read_song_files, stage
-from tunestar.sources.warehouse import SnapshotFolder, Warehouse
+from tunestar.sources.warehouse import Warehouse
 
 STEPS = ("artists", "songs", "time", "users", "songplays")
 
@@ -41,83 +41,64 @@ class Loader:
 
     warehouse: Warehouse
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.warehouse.spark
-
-    def _quarantine(self, name: str) -> SnapshotFolder:
-        return SnapshotFolder(self.spark, f"{self.warehouse.root}/_quarantine/{name}")
-
-    def _set_aside(self, name: str, rows: DataFrame) -> None:
-        """Remember rejected rows once, however often they are loaded."""
-        folder = self._quarantine(name)
-        folder.append(rows.subtract(folder.read_all(rows.schema)))
-
-    def reset(self) -> None:
-        """Empty every table and forget all rows set aside earlier."""
-        self.warehouse.reset()
-        for name in ("users", "song_records", "log_events"):
-            self._quarantine(name).clear()
-
     def quarantined_users(self) -> DataFrame:
         """Users set aside because their first play carried an over-long gender.
 
         Remembered across loads, so a user rejected on first sight stays out
         even when a later file shows a valid gender, as a single load would.
         """
-        return self._quarantine("users").read_all(USERS.schema).select("user_id")
+        return self.warehouse.rejected("users", USERS.schema).select("user_id")
 
     def load_songs(self, song_records: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
         wh = self.warehouse
-        # Each step reads the commits listed when its plan is built and writes a
-        # new commit, so no step ever reads its own output.
         if "artists" in steps:
             wh.append("artists", dims.build_artists(song_records, existing=wh.read("artists")))
         artists = wh.read("artists")
         if "songs" in steps:
             wh.append("songs", dims.build_songs(song_records, artists, existing=wh.read("songs")))
-            self._set_aside("song_records", quality.rejected_song_records(song_records, artists))
+            wh.set_aside("song_records", quality.rejected_song_records(song_records, artists), "file_path")
 
     def load_logs(self, log_events: DataFrame, steps: tuple[str, ...] = STEPS) -> None:
         wh = self.warehouse
         plays = valid_plays(log_events)
-        dates = batch_dates(plays) if ("time" in steps or "songplays" in steps) else None
         if "time" in steps:
-            stored = wh.read("time", dates).select("start_time")
+            stored = wh.read("time", batch_dates(plays)).select("start_time")
             wh.append("time", dims.build_time(plays).join(stored, "start_time", "left_anti"))
         if "users" in steps:
             held = self.quarantined_users()
             incoming = cut_lineage(dims.users_before_quarantine(plays).join(held, "user_id", "left_anti"),
                                    "incoming-users")
             current = wh.read("users")
-            new_long = (incoming.join(current.select("user_id"), "user_id", "left_anti")
-                        .where(dims.gender_too_long()))
+            new_long = cut_lineage(incoming.join(current.select("user_id"), "user_id", "left_anti")
+                                   .where(dims.gender_too_long()).select(*USERS.columns), "rejected-users")
             wh.replace("users", upsert(current, incoming, "user_id", ["level"],
                                        reject_new=dims.gender_too_long()))
-            self._set_aside("users", new_long.select(*USERS.columns))
+            wh.set_aside("users", new_long, "user_id")
         if "songplays" in steps:
-            catalog = build_catalog(wh.read("songs"), wh.read("artists"))
-            facts = dims.songplays_from(plays, catalog)
-            # A fact's id includes its ts, so a stored copy lies in the same day.
-            stored = wh.read("songplays", dates).select("songplay_id")
-            wh.append("songplays", facts.join(stored, "songplay_id", "left_anti"))
-            self._set_aside("log_events", quality.rejected_log_events(log_events))
+            wh.append("songplays", self.new_songplays(log_events))
+            wh.set_aside("log_events", quality.rejected_log_events(log_events), "file_path")
 
+    def new_songplays(self, log_events: DataFrame) -> DataFrame:
+        """Fact rows of the events that are not stored yet, matched to the loaded catalog."""
+        wh, plays = self.warehouse, valid_plays(log_events)
+        facts = dims.songplays_from(plays, build_catalog(wh.read("songs"), wh.read("artists")))
+        # A fact's id includes its ts, so a stored copy lies in the same day.
+        stored = wh.read("songplays", batch_dates(plays)).select("songplay_id")
+        return facts.join(stored, "songplay_id", "left_anti")
 
-def staged_songs(wh: Warehouse, input_root: str) -> DataFrame:
-    """Song files parsed once into a Parquet staging copy under the warehouse root.
+
+def staged_songs(spark: SparkSession, input_root: str) -> DataFrame:
+    """Song files parsed once into a Parquet staging copy in the shared work folder.
 
     One song per file means the tree can hold millions of small files; listing
     and parsing them once, instead of once per load step, dominates load time.
     """
-    return stage(read_song_files(wh.spark, f"{input_root}/song_data"),
-                 f"{wh.root}/_staging/songs-{uuid.uuid4().hex[:12]}")
+    return cut_lineage(read_song_files(spark, f"{input_root}/song_data"), "songs")
 
 
-def staged_logs(wh: Warehouse, input_root: str) -> DataFrame:
-    """Log files parsed once into a Parquet staging copy under the warehouse root."""
-    return stage(read_log_files(wh.spark, f"{input_root}/log_data"),
-                 f"{wh.root}/_staging/logs-{uuid.uuid4().hex[:12]}")
+def staged_logs(spark: SparkSession, input_root: str) -> DataFrame:
+    """Log files parsed once into a Parquet staging copy in the shared work folder."""
+    return cut_lineage(read_log_files(spark, f"{input_root}/log_data"), "logs")
 
 
 def batch_dates(plays: DataFrame) -> tuple:
@@ -126,15 +107,14 @@ def batch_dates(plays: DataFrame) -> tuple:
     return tuple(plays.agg(F.min(day), F.max(day)).first())
 
 
-def run_etl(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
+def run_etl(warehouse: Warehouse, input_root: str) -> DataFrame:
     """Full load from JSON files under ``input_root`` into an emptied warehouse.
 
     Returns the row count of each table.
     """
-    wh = Warehouse(spark, warehouse_root)
-    Loader(wh).reset()
-    load_all(wh, staged_songs(wh, input_root), staged_logs(wh, input_root))
-    return wh.counts()
+    warehouse.reset()
+    load_all(warehouse, staged_songs(warehouse.spark, input_root), staged_logs(warehouse.spark, input_root))
+    return warehouse.counts()
 
 
 def load_all(wh: Warehouse, song_records: DataFrame, log_events: DataFrame,
@@ -145,19 +125,17 @@ def load_all(wh: Warehouse, song_records: DataFrame, log_events: DataFrame,
     loader.load_logs(log_events, steps)
 
 
-def load_song_data(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
+def load_song_data(warehouse: Warehouse, input_root: str) -> DataFrame:
     """Load song files into an emptied warehouse; returns the songs table."""
-    wh = Warehouse(spark, warehouse_root)
-    Loader(wh).reset()
-    Loader(wh).load_songs(staged_songs(wh, input_root))
-    return wh.read("songs")
+    warehouse.reset()
+    Loader(warehouse).load_songs(staged_songs(warehouse.spark, input_root))
+    return warehouse.read("songs")
 
 
-def load_log_data(spark: SparkSession, input_root: str, warehouse_root: str) -> DataFrame:
+def load_log_data(warehouse: Warehouse, input_root: str) -> DataFrame:
     """Load log files into a warehouse whose songs are loaded; returns the fact rows without ids."""
-    wh = Warehouse(spark, warehouse_root)
-    Loader(wh).load_logs(staged_logs(wh, input_root))
-    return wh.read("songplays").drop("songplay_id")
+    Loader(warehouse).load_logs(staged_logs(warehouse.spark, input_root))
+    return warehouse.read("songplays").drop("songplay_id")
 
 
 def incremental_load(wh: Warehouse, song_records: DataFrame, log_events: DataFrame) -> DataFrame:
@@ -165,36 +143,39 @@ def incremental_load(wh: Warehouse, song_records: DataFrame, log_events: DataFra
 
     Returns the fact rows this load appended (without ids).
     """
-    before = {p for p in wh.visible_paths("songplays")}
-    load_all(wh, song_records, log_events)
-    added = [p for p in wh.visible_paths("songplays") if p not in before]
-    spec = wh.spec("songplays")
-    if not added:
-        return wh.spark.createDataFrame([], spec.schema).drop("songplay_id")
-    return wh.spark.read.schema(spec.schema).parquet(*added).drop("songplay_id")
+    loader = Loader(wh)
+    loader.load_songs(song_records)
+    loader.load_logs(log_events, steps=("time", "users"))
+    added = cut_lineage(loader.new_songplays(log_events), "new-songplays")
+    wh.append("songplays", added)
+    wh.set_aside("log_events", quality.rejected_log_events(log_events), "file_path")
+    return added.drop("songplay_id")
 
 
 def seed_warehouse(wh: Warehouse, artists: DataFrame, songs: DataFrame, users: DataFrame) -> None:
     """Start a warehouse from existing dimension tables (time and songplays empty)."""
-    Loader(wh).reset()
-    wh.append("artists", artists.select(*wh.spec("artists").columns))
-    wh.append("songs", songs.select("song_id", "title", "artist_id", F.col("year").cast("int").alias("year"),
-                                    "duration"))
-    wh.replace("users", users.select(*wh.spec("users").columns))
+    wh.reset()
+    wh.append("artists", artists)
+    wh.append("songs", songs.withColumn("year", F.col("year").cast("int")))
+    wh.append("users", users)
 
 
-def export_songplays_by_month(songplays: DataFrame, out_root: str) -> DataFrame:
-    """Write the fact table into year=/month= folders as a new complete snapshot.
+def export_songplays_by_month(songplays: DataFrame, out_dir: str) -> DataFrame:
+    """Write the fact table into year=/month= folders; returns their row counts.
 
-    Later date-bounded reads prune to the folders they need. A rewrite becomes
-    the new snapshot, so rereading never sees two copies. Returns one row per
-    folder written with its row count (read from the partition values only).
+    Later date-bounded reads prune to the folders they need. Writing a month again replaces
+    its folder and leaves other months as they are.
     """
-    by_month = songplays.withColumn("year", F.year("start_time").cast("int")) \
-                        .withColumn("month", F.month("start_time").cast("int"))
-    folder = SnapshotFolder(songplays.sparkSession, out_root)
-    folder.write(by_month.hint("rebalance", "year", "month"), partition_by=("year", "month"))
-    return folder.read().groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    (songplays.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
+     .hint("rebalance", "year", "month")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(out_dir))
+    return songplays_by_month(songplays.sparkSession, out_dir).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def songplays_by_month(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The fact rows that ``export_songplays_by_month`` wrote, with their year and month."""
+    return spark.read.schema(T.StructType([*SONGPLAYS.schema, T.StructField("year", T.IntegerType()),
+                                           T.StructField("month", T.IntegerType())])).parquet(out_dir)
 
 
 def stage_song_records(spark: SparkSession, input_root: str, staging_dir: str) -> DataFrame:
