@@ -206,6 +206,27 @@ cookies to give you the best experience that it can give.</p></div><header><h1>S
 <footer>&copy; site</footer><script>var a = "<p>no</p>";</script></body></html>"""
 
 
+ARTICLE = [" ".join(f"word{i}{k}" for i in range(25)) + "." for k in range(3)]
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content with-sidebar'>{0}</div>", "<div id='page' class='has-header'><article>{0}</article></div>",
+    "<article class='post comments-open'>{0}</article>", "<article class='post tag-search category-social'>{0}</article>",
+    "<div class='sidebar-right'><h1></h1>{0}</div>", "<article><svg class='i'/>{0}</article>",
+    "<article title=it's>{0}</article>", "<div>{0}</div>"])
+def test_layout_names_and_loose_markup_lose_no_article(page):
+    around = ("<nav><a href=x>Menu</a></nav>{0}<div class='comment-list'><article class=comment><p>" + "I disagree. " * 9
+              + "</p></article></div><div id=cookie-banner>We use cookies on this site.</div><footer>2019</footer>")
+    body = "".join(f"<p title=it's>{text}</p>" for text in ARTICLE)
+    assert page_text.main_text(around.replace("{0}", page.replace("{0}", body))) == "\n".join(ARTICLE)
+
+
+def test_short_paragraphs_and_formulas_are_kept():
+    assert page_text.main_text("<p>It rains.</p><p>We stay in.</p><p>Tea is ready.</p>") == "It rains.\nWe stay in.\nTea is ready."
+    text = page_text.main_text("<article><p>Here <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds<svg a='/'/> for all.</p></article>")
+    assert text == "Here x=1 holds for all."
+
+
 def test_page_text_is_the_article(spark):
     want = ("Title\nFirst & foremost a paragraph, long enough to be read.\nShort.\n"
             "Last paragraph with a link and more words around it.")
@@ -281,10 +302,53 @@ def test_license_notices_are_found(spark, documents):
     assert licenses.scan_licenses(documents).count() == 0
 
 
+def test_sibling_licenses_are_told_apart(spark):
+    work = "This work is licensed under a Creative Commons Attribution"
+    cases = {
+        f"{work}-NonCommercial 4.0 International License.": "CC-BY-NC-4.0", f"{work} 4.0 International License.": "CC-BY-4.0",
+        f"{work}-NonCommercial-NoDerivatives 4.0 International License.": "CC-BY-NC-ND-4.0",
+        f"{work}-ShareAlike 4.0 International License.": "CC-BY-SA-4.0", f"{work} 3.0 International License.": "CC-BY-3.0",
+        "This project is licensed under the terms of the GPL license.": "GPL",
+        "This project is licensed under the terms of the BSD license.": "BSD",
+        "This project is licensed under the terms of the ISC license.": "ISC",
+        "This project is licensed under the terms of the MIT license.": "MIT",
+        "This project is licensed under the terms of the WTFPL license.": None,
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This work is licensed under the\nGNU General Public License, version 3.": "GPL-3.0",
+        "This library is licensed under the GNU General Public License.": "GPL",
+        "This library is licensed under the GNU Lesser General Public License.": "LGPL",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY 9.0.": None}
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, name in enumerate(cases.values()) if name}
+
+
+def test_sentence_scores_equal_plain_dice(spark):
+    rnd = random.Random(8)
+    texts = []
+    for template in rnd.sample(licenses.TEMPLATES, 80):
+        words = re.sub(r"[.;:]", " ", template.text).split()
+        for _ in range(rnd.randint(0, 3)):
+            words[rnd.randrange(len(words))] = rnd.choice(["the", "free", "license"])
+        texts.append(" ".join(words))
+    pairs = lambda text: set(licenses.template_bigrams(text))
+    want = {}
+    for i, text in enumerate(texts):
+        scored = [2 * len(pairs(text) & pairs(t.text)) / (len(pairs(text)) + len(pairs(t.text)))
+                  for t in licenses.TEMPLATES if pairs(t.phrase) <= pairs(text)]
+        if scored and max(scored) >= licenses.LEAST_DICE:
+            want[i] = max(scored)
+    nothing = licenses.Template("none", "no such text", "no such text")
+    got = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts=(nothing,))
+    assert len(want) > 20
+    rows = got.collect()
+    # A part of a sentence can be closer to a template than the whole.
+    assert all(max(r.dice for r in rows if r.doc_id == i) >= dice - 1e-9 for i, dice in want.items())
+
+
 def test_whole_license_texts_and_wrapped_notices_are_found(spark):
-    texts = list(licenses.TEXTS)
-    permission = next(text for name, text in licenses.TEMPLATES if text.startswith("Permission"))
-    opening = next(text for name, text in licenses.TEMPLATES if text.startswith("Redistribution"))
+    texts = [(t.license, t.text) for t in licenses.TEXTS]
+    permission = next(t.text for t in licenses.TEMPLATES if t.text.startswith("Permission"))
+    opening = next(t.text for t in licenses.TEMPLATES if t.text.startswith("Redistribution"))
     texts += [("MIT", permission), ("BSD", opening)]
     # Every text stands in made-up prose: wrapped at 60 characters, and on one line.
     forms = (lambda t: textwrap.fill(t, 60), lambda t: " ".join(t.split()))

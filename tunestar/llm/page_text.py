@@ -22,10 +22,10 @@ BLOCK_TAGS = frozenset((
     "figure footer form frameset h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol optgroup option p "
     "pre section select summary table tbody td tfoot th thead title tr ul").split())
 #: Elements whose text is never shown or never read as an article.
-SILENT_TAGS = "script|style|noscript|template|svg|math|iframe|object|textarea|select|title|canvas|audio|video"
+SILENT_TAGS = "script|style|noscript|template|svg|iframe|object|textarea|select|title|canvas|audio|video|annotation"
 EMPTY_TAGS = frozenset(("p", "hr", "h1", "h2", "h3", "h4", "h5", "h6", "dt", "dd", "option"))
 BOILERPLATE_TAGS = frozenset(("nav", "footer", "aside", "form", "button", "menu", "dialog", "fieldset", "head", "label"))
-#: Words in class, id or role that mark page furniture.
+#: Words in a class, id or role that speak for page furniture.
 BOILERPLATE_WORDS = frozenset((
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline-share comment "
     "comments consent cookie cookies copyright disclaimer disqus footer gdpr header hidden login masthead menu modal nav "
@@ -33,10 +33,18 @@ BOILERPLATE_WORDS = frozenset((
     "replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription "
     "tags toolbar widget").split())
 CONTENT_WORDS = frozenset("article content entry main post story text".split())
+#: First and last words of names that tell how something is laid out or filed, not what it is.
+LAYOUT_STARTS = frozenset("category format has is js no not tag type with without".split())
+LAYOUT_ENDS = frozenset("closed disabled enabled layout off on open visible".split())
 
+#: Evidence of such a name. Long texts beside an article can outweigh it.
+NAMED_FURNITURE = -3.0
+
+# Quotes count only behind an equals sign: title=it's is a whole attribute.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')|=)*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT_TAGS})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|<[/!?a-z][^<>]*\Z", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}(?<=/)>|<({SILENT_TAGS})\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})>|<[!?][^>]*>|<[/!?a-z][^<>]*\Z", re.I | re.S)
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 
 
@@ -46,23 +54,39 @@ class Block(NamedTuple):
     parent: int  # number of the element that holds the block
     mark: float  # evidence of the elements around it; positive for content
     heading: bool
+    paragraph: bool = False
+
 
+def _named(attributes: str) -> tuple[bool, bool]:
+    """Whether a class, id or role of an element speaks for furniture, and whether one speaks for content."""
+    furniture = content = False
+    for name in " ".join(value.strip("\"'").lower() for value in _NAMES.findall(attributes)).split():
+        words = [w for w in re.split(r"[^a-z0-9]+", name) if w]
+        if not words or len(words) > 1 and (words[0] in LAYOUT_STARTS or words[-1] in LAYOUT_ENDS):
+            continue
+        inner = not CONTENT_WORDS.isdisjoint(words)
+        content |= inner
+        # The header of an entry is its title, that of a page is not.
+        furniture |= any(w in BOILERPLATE_WORDS and not (inner and w == "header") for w in words)
+    return furniture, content
 
-def _mark(tag: str, attributes: str) -> float:
-    if tag in BOILERPLATE_TAGS:
-        return -8.0
-    names = {w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z0-9]+", value.lower())} if attributes else set()
-    if names & BOILERPLATE_WORDS and tag not in ("body", "html"):
-        return -8.0
-    if tag in ("article", "main"):
-        return 4.0
-    return 2.0 if names & CONTENT_WORDS else 0.0
+
+def _wrappers(found: list[tuple[Block, tuple[int, ...]]], holding: set[int]) -> set[int]:
+    """Elements named like furniture that hold the page's main part, so that the name must mean something else."""
+    plain: dict[int, int] = {}
+    for block, named in found:
+        for element in named:
+            plain[element] = plain.get(element, 0) + len(block.text) - block.linked
+    total = sum(len(block.text) - block.linked for block, _ in found)
+    return {element for element, size in plain.items() if size > total * (0.5 if element in holding else 0.9)}
 
 
 def blocks(page: str) -> list[Block]:
     """Non-empty text blocks in page order, with character references decoded."""
-    found: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    # Tag, number, evidence of the tags and content names so far, and elements named like furniture.
+    stack: list[tuple[str, int, float, tuple[int, ...]]] = [("", 0, 0.0, ())]
+    holding: set[int] = set()
     parts: list[str] = []
     state = {"linked": 0, "heading": False}
     opened, in_link, at = 0, False, 0
@@ -70,7 +94,8 @@ def blocks(page: str) -> list[Block]:
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(text, state["linked"], stack[-1][1], stack[-1][2], state["heading"]))
+            tag, parent, mark, named = stack[-1]
+            found.append((Block(text, min(state["linked"], len(text)), parent, mark, state["heading"], tag == "p"), named))
         parts.clear()
         state["linked"] = 0
 
@@ -100,22 +125,31 @@ def blocks(page: str) -> list[Block]:
                 if stack[-1][0] == tag and tag in EMPTY_TAGS | {"li", "tr", "td", "th"}:
                     stack.pop()
                 opened += 1
-                own, around = _mark(tag, token[4]), stack[-1][2]
-                # Furniture stays furniture inside an article; an article's own header is part of it.
-                own = 0.0 if tag == "header" and around > 0 else own if tag != "header" else -8.0
+                around, named = stack[-1][2:]
+                furniture, content = _named(token[4]) if token[4] and tag != "body" else (False, False)
+                if tag == "header":  # an article's own header is part of it
+                    own = 0.0 if around > 0 else -8.0
+                else:
+                    own = -8.0 if tag in BOILERPLATE_TAGS else 4.0 if tag in ("article", "main") else 2.0 * content
+                if tag in ("article", "main", "h1") and not furniture:
+                    holding.update(named)
                 stack.append((tag, stack[-1][1] if tag in EMPTY_TAGS else opened,
-                              min(own, around) if min(own, around) < 0 else max(own, around)))
+                              min(own, around) if min(own, around) < 0 else max(own, around),
+                              (*named, opened) if furniture else named))
     if at < len(page):
         read(page[at:])
     close()
-    return found
+    wrappers = _wrappers(found, holding)
+    return [block if wrappers.issuperset(named) else block._replace(mark=min(block.mark, NAMED_FURNITURE))
+            for block, named in found]
 
 
 def score(block: Block) -> float:
     """Cost of calling the block boilerplate less that of calling it content."""
     words = block.text.count(" ") + 1
+    sentence = block.paragraph and block.text[-1] in ".!?:;…。！？\"'”»)"
     links = min(1.0, block.linked / len(block.text))
-    return block.mark + min(words, 30) / 15 - 0.6 - 4 * links * (block.mark <= 0 or words < 4) + 0.5 * block.heading
+    return block.mark + min(words, 30) / 15 - 0.6 - 4 * links * (block.mark <= 0 or words < 4) + 0.5 * block.heading + 0.5 * sentence
 
 
 def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
