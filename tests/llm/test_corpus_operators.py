@@ -302,6 +302,20 @@ def test_license_notices_are_found(spark, documents):
     assert licenses.scan_licenses(documents).count() == 0
 
 
+def test_items_with_a_common_opening_open_few_windows(spark):
+    opening = "which of the following is true about "
+    items = [opening + _prose(10_000 + i, 14) for i in range(2000)]
+    block = decontamination._block(list(range(2000)), [decontamination.word_hashes(t) for t in items])
+    text = f"{_prose(1, 80)} {opening} nothing at all. {items[7]} {_prose(2, 80)}"
+    windows = decontamination._windows(block, decontamination.word_hashes(text))
+    assert 7 in {item for item, _, _ in windows} and len(windows) < 20
+    rows = [(1, text), (2, f"so {opening}"), (3, "He said cats never bark at noon today."), (4, "cats never really bark at noon")]
+    asked = [*enumerate(items), (9001, "cats never bark at noon"), (9002, "at noon")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                       spark.createDataFrame(asked, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (3, 9001)}
+
+
 def test_sibling_licenses_are_told_apart(spark):
     work = "This work is licensed under a Creative Commons Attribution"
     cases = {

@@ -1,8 +1,9 @@
 """Find benchmark items inside training documents, exact or edited.
 
-The word n-grams of the test items are the seeds. Each seed hit places an item in a
-window of a document, however many documents hold the seed, so copies are found alike in
-one document and in thousands. Smith-Waterman alignment over words scores the window,
+The rare word n-grams of the test items are the seeds: those that few items share, so that a
+common opening such as "which of the following" points at nothing. Each seed hit places an
+item in a window of a document, however many documents hold the seed, so copies are found
+alike in one document and in thousands. Smith-Waterman alignment over words scores the window,
 which finds copies with words changed, dropped or added; windows that hold too few words
 of the item to reach the least score are left out before.
 
@@ -24,8 +25,13 @@ from tunestar.llm.words import ngram_hashes, word_hashes
 from tunestar.session import cut_lineage
 
 SEED_WORDS = 3
-#: Shorter items cannot be told from chance matches and are left out.
-LEAST_WORDS = 8
+#: Items that hold a seed at most; an item's own rarest seeds always count.
+SEED_ITEMS = 8
+OWN_SEEDS = 12
+#: Shorter items are no more than a phrase and are left out.
+LEAST_WORDS = SEED_WORDS
+#: Shorter items resemble other text by chance, so only exact copies of them count.
+EXACT_BELOW = 8
 LEAST_SCORE = 0.4
 BLOCK_WORDS = 1_000_000
 PENALTY = 1.0
@@ -44,12 +50,32 @@ class Block(NamedTuple):
     table: np.ndarray
 
 
+def _items_of(seeds: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """For each seed the number of items that hold it."""
+    order = np.lexsort((items, seeds))
+    s, i = seeds[order], items[order]
+    group = np.cumsum(np.r_[True, s[1:] != s[:-1]]) - 1
+    found = np.bincount(group, weights=np.r_[True, (s[1:] != s[:-1]) | (i[1:] != i[:-1])])
+    held = np.empty(len(seeds), dtype=np.int64)
+    held[order] = found[group]
+    return held
+
+
+def _least(item: np.ndarray, least_score: float) -> float:
+    return least_score if len(item) >= EXACT_BELOW else 1 - 1e-9
+
+
 def _block(ids: list[int], words: list[np.ndarray]) -> Block:
     grams = [ngram_hashes(w, SEED_WORDS) for w in words]
     seeds = np.concatenate(grams)
     items = np.repeat(np.arange(len(ids)), [len(g) for g in grams])
     places = np.concatenate([np.arange(len(g)) for g in grams])
+    held = _items_of(seeds, items)
+    rarest = np.lexsort((held, items))
+    rank = np.empty(len(seeds), dtype=np.int64)
+    rank[rarest] = np.arange(len(seeds)) - np.searchsorted(items[rarest], items[rarest])
     order = np.argsort(seeds, kind="stable")
+    order = order[(held[order] <= SEED_ITEMS) | (rank[order] < OWN_SEEDS)]
     seeds, items, places = seeds[order], items[order], places[order]
     table = np.zeros(1 << _TABLE_BITS, dtype=bool)
     table[seeds >> np.uint64(64 - _TABLE_BITS)] = True
@@ -155,11 +181,12 @@ def _scored(block: Block, held: list[tuple], least_score: float) -> list[tuple]:
     for i in range(0, len(held), 128):
         part = held[i:i + 128]
         shared = shared_words([block.words[h[1]] for h in part], [h[3] for h in part])
-        part = [h for h, s in zip(part, shared) if s >= least_score]
+        part = [h for h, s in zip(part, shared) if s >= _least(block.words[h[1]], least_score)]
         if not part:
             continue
         scores, ends = align([block.words[h[1]] for h in part], [h[3] for h in part])
-        part = [(h, float(s), int(e)) for h, s, e in zip(part, scores, ends) if s >= least_score]
+        part = [(h, float(s), int(e)) for h, s, e in zip(part, scores, ends)
+                if s >= _least(block.words[h[1]], least_score)]
         if part:
             back = align([block.words[h[1]][::-1] for h, _, _ in part], [h[3][:e][::-1] for h, _, e in part])[1]
             rows += [(h[0], int(block.ids[h[1]]), s, h[2] + e - int(length), h[2] + e - 1)
@@ -172,7 +199,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_score: float =
 
     One row per document and item, for the best copy: ``score`` is the alignment score
     per item word (1 for an exact copy, 0.4 at least) and the word positions count from 0.
-    Null texts hold nothing; items with a null id or under eight words are left out;
+    Null texts hold nothing; items under eight words count only where they are copied exactly,
+    those with a null id or under three words are left out;
     repeated items count once; further columns are ignored; an empty table on either
     side gives an empty result.
     """
