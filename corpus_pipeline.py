@@ -3,11 +3,14 @@
 Every stage takes (spark, docs, folder), where ``docs`` holds the columns of the documents
 table, and returns what it keeps; the next stage reads that from Parquet. ``folder`` holds
 the tables that stages need besides, such as the quality labels and the benchmark.
+
+Every row counts as a document of its own, also where rows share a doc_id or have none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunestar.llm.decontamination import without_leaks
 from tunestar.llm.near_duplicates import near_duplicates
@@ -16,20 +19,37 @@ from tunestar.llm.shards import shard_documents
 from tunestar.llm.source_mix import mixed_documents
 from tunestar.session import cut_lineage
 
+_GIVEN = "_given_id"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number of their row for doc_id, written so that it never changes."""
+    return cut_lineage(docs.withColumnRenamed("doc_id", _GIVEN).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+
+
+def _restored(rows: DataFrame, *columns: str) -> DataFrame:
+    """Numbered rows with ``columns`` and the doc_id they came with."""
+    return rows.drop("doc_id").withColumnRenamed(_GIVEN, "doc_id").select(*columns)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    return good_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    rows = _numbered(docs)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select(F.col("doc_id").alias(_GIVEN), "quality")
+    known = rows.select(_GIVEN, "doc_id").join(labels, _GIVEN).select("doc_id", "quality")
+    return _restored(good_documents(rows, known), *docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of every group of near duplicates, and of every repeated row."""
+    rows = _numbered(docs)
+    kept = near_duplicates(rows).where("kept").select("doc_id")
+    return _restored(rows.join(kept, "doc_id", "left_semi"), *docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _restored(without_leaks(_numbered(docs), spark.read.parquet(f"{folder}/benchmark.parquet")), *docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +58,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every row with its shard and its slot there; repeated documents have a slot each."""
-    return shard_documents(docs)
+    """Every document, text included, with its shard and its slot there; repeated ones have a slot each."""
+    rows = _numbered(docs)
+    places = shard_documents(rows).select("doc_id", "shard", "slot")
+    return _restored(rows.join(places, "doc_id"), *docs.columns, "shard", "slot")
 
 
 STAGES = [
