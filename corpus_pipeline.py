@@ -9,7 +9,8 @@ Every row counts as a document of its own, also where rows share a doc_id or hav
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunestar.llm.decontamination import without_leaks
@@ -23,8 +24,21 @@ _GIVEN = "_given_id"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number of their row for doc_id, written so that it never changes."""
-    return cut_lineage(docs.withColumnRenamed("doc_id", _GIVEN).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+    """The documents with a number of their row for doc_id.
+
+    It tells the file and the place in it, so it stays the same however often the files are
+    read and by whom. Documents that don't come from Parquet files are written to some first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = cut_lineage(docs, "rows")
+    named = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    # One row per file, so small enough to number in one task and to send to every executor.
+    files = cut_lineage(named.select("_file").distinct()
+                        .select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number")), "files")
+    return (named.withColumnRenamed("doc_id", _GIVEN).join(F.broadcast(files), "_file")
+            .withColumn("doc_id", F.shiftleft("_number", 40) + F.col("_place")).drop("_file", "_number", "_place"))
 
 
 def _restored(rows: DataFrame, *columns: str) -> DataFrame:
