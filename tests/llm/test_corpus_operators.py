@@ -183,6 +183,27 @@ def test_shards_hold_near_equal_bytes(spark, empty):
     assert shards.shard_documents(empty).count() == 0
 
 
+def test_copies_stay_in_one_shard_unless_they_outgrow_it(spark):
+    # Ten texts of 60 copies each take a third of a shard; one text takes more than two shards.
+    rows = [(i, _prose(i, 100), "en", f"https://site{i % 3}") for i in range(3000)]
+    rows += [(10_000 + i, _prose(20_000 + i % 10, 100), "en", f"https://site{i % 3}") for i in range(600)]
+    rows += [(20_000 + i, _prose(30_000, 100), "en", None) for i in range(1200)]
+    got = shards.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 16).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(got) == len(rows) and len(sizes) == 16 and sizes.max() < 1.03 * sizes.min()
+    spread = got.groupby("text_crc32")["shard"].nunique()
+    assert (spread > 1).sum() == 1 and spread.max() <= 6
+
+
+def test_shards_tell_sources_apart_by_their_whole_name(spark):
+    rows = [(i, _prose(i, 50), "en", f"https://www.example.org/{'abcd'[i % 4]}") for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = shards.shard_documents(table, target_bytes=12_000).join(table, "doc_id").toPandas()
+    assert got.groupby("shard")["size"].sum().max() < 1.1 * 12_000
+    # The tree cuts along the sources first, so hardly any shard holds more than one or two.
+    assert got.groupby("shard")["source"].nunique().mean() < 2
+
+
 def test_mix_meets_targets(spark, documents):
     rows = [(i, "w " * (i % 50 + 1), "en", ("a", "b", "c", None)[min(i % 10, 3)], 0, "", "", "") for i in range(4000)]
     got = source_mix.mix_sources(spark.createDataFrame(rows, SCHEMA)).toPandas()
@@ -282,6 +303,22 @@ def test_lines_of_many_sites_are_removed(spark):
     assert not any(r["lines_removed"] for r in none)
 
 
+def test_shared_lines_equal_a_count_by_hand(spark):
+    rnd = random.Random(3)
+    ends = ["", "\r", "  ", "\t"]
+    rows = [(rnd.choice([None, 1, i]), "\n".join(rnd.choice(ends) + f"line {int(rnd.paretovariate(0.4)) % 400}" + rnd.choice(ends)
+                                                for _ in range(rnd.randint(0, 30))), rnd.choice([None, *"abcdefghijkl"])) for i in range(300)]
+    sites = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    shared = {line for line, own in sites.items() if line and len(own - {None}) >= 5}
+    want = [(i, "\n".join(x for x in t.split("\n") if x.strip() not in shared), sum(x.strip() in shared for x in t.split("\n")))
+            for i, t, _ in rows]
+    got = line_spread.remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), least_sites=5)
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want)) and 5 < len(shared) < len(sites) - 5
+
+
 def test_quality_is_learned_from_text(spark, documents, empty):
     rows = [(i, _prose(i, 80) if i % 4 else " | ".join(["SPAM!!"] * (i % 30 + 5))) for i in range(1200)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
