@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestar.operators import components, misspelt
+from tunestar.operators import components, misspelt, stored_lookup
 from tunestar.operators import enrich as E
 from tunestar.operators.enrich import build_catalog, empty_catalog, enrich
 from tunestar.operators.runs import level_history
@@ -127,6 +127,14 @@ def enrich_plays_no_match(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(inp.plays(), empty_catalog(spark)).select(*_ENRICHED)
 
 
+def enrich_stored_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays with their catalog ids, looked up between tables stored in matching buckets."""
+    inp, base = Inputs(spark, folder), work_database(spark, "lookup")
+    stored_lookup.store_plays(inp.plays(), f"{base}.plays")
+    stored_lookup.store_catalog(inp.catalog(), f"{base}.catalog")
+    return stored_lookup.enrich_stored(spark, f"{base}.plays", f"{base}.catalog").select(*_ENRICHED)
+
+
 def lookup_song_ids(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return E.lookup_song_ids(inp.plays(), inp.catalog())

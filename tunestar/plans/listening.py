@@ -9,6 +9,7 @@ from tunestar.functions import epoch_ms_to_timestamp, is_valid_user_id
 from tunestar.operators.enrich import enrich
 
 GAP_MS = 30 * 60 * 1000
+DAY_MS = 24 * 60 * 60 * 1000
 
 
 def session_gaps(events: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
@@ -49,13 +50,22 @@ def song_skip_rate(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog song, how often the listener's next play began before the song was over.
 
     The next play is the first later one of the same user and session, whatever its song.
-    Plays without one are left out, since nothing tells when they ended.
+    Plays without one are left out, since nothing tells when they ended. It is looked for
+    within the day first; only the first moments of the days are put in order across days, so
+    a session that never ends is not sorted in one task.
     """
-    keys = ["user_id", "session_id", "ts"]
+    keys = ["user_id", "session_id", "day", "ts"]
+    plays = plays.withColumn("day", F.floor(F.col("ts") / DAY_MS))
     moments = (plays.groupBy(*keys, "song", "artist", "length").agg(F.count(F.lit(1)).alias("copies"))
                .groupBy(*keys).agg(F.collect_list(F.struct("song", "artist", "length", "copies")).alias("_plays")))
-    following = F.lead("ts").over(Window.partitionBy("user_id", "session_id").orderBy("ts"))
-    timed = (moments.withColumn("_next", following).where(F.col("_next").isNotNull())
+    in_day = Window.partitionBy("user_id", "session_id", "day").orderBy("ts")
+    by_day = Window.partitionBy("user_id", "session_id").orderBy("day")
+    days = (plays.groupBy("user_id", "session_id", "day").agg(F.min("ts").alias("first"))
+            .select(F.col("user_id").alias("_user"), F.col("session_id").alias("_session"), F.col("day").alias("_day"),
+                    F.lead("first").over(by_day).alias("_later")))
+    same_day = (F.col("user_id") == F.col("_user")) & F.col("session_id").eqNullSafe(F.col("_session")) & (F.col("day") == F.col("_day"))
+    timed = (moments.withColumn("_next", F.lead("ts").over(in_day)).join(days, same_day)
+             .withColumn("_next", F.coalesce("_next", "_later")).where(F.col("_next").isNotNull())
              .select("ts", "_next", F.inline("_plays")))
     skipped = F.col("_next") - F.col("ts") < 1000 * F.col("length")
     return (enrich(timed, catalog).where(F.col("song_id").isNotNull())
