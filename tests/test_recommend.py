@@ -1,6 +1,7 @@
 """Songs played together and suggestions against brute force over made-up listeners."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -55,3 +56,12 @@ def test_suggestions_equal_brute_force(spark):
 def test_nobody_listens(spark):
     nothing = spark.createDataFrame([], "user_id long, song_id string")
     assert recommend.songs_played_together(nothing).count() == 0
+
+
+def test_pairs_of_songs_are_counted_without_moving_each(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 100)
+    listened = spark.createDataFrame([(u, s) for u, songs in _listens(3).items() for s in songs], "user_id long, song_id string")
+    found = recommend.songs_played_together(listened, busy_listeners=0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(song#" in plan
+    assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#", plan)

@@ -11,6 +11,8 @@ from tunestar.session import cut_lineage
 BUSY_LISTENERS = 10
 #: Nobody with fewer songs counts as busy.
 BUSY_SONGS = 500
+#: Pairs of songs that a task counts at once.
+PAIRS_PER_TASK = 2_000_000
 
 
 def listens(songplays: DataFrame) -> DataFrame:
@@ -23,6 +25,18 @@ def _ranked(rows: DataFrame, group: str, score: str, then: str, top: int) -> Dat
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
 
+def _numbered(songs: DataFrame) -> DataFrame:
+    """Songs with a ``number`` each, gapless and in the order of ``song_id``: pairs of them are short."""
+    placed = cut_lineage(songs.orderBy("song_id").withColumn("_place", F.monotonically_increasing_id()), "numbered-songs")
+    part = F.shiftright("_place", 33)  # the upper bits are the task's number, the others count its rows
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    row = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn("number", (F.col("_start") + row).cast("int")).drop("_part", "_place", "_start"))
+
+
 def songs_played_together(listened: DataFrame, top: int = 10, least_shared: int = 2, busy_listeners: int = BUSY_LISTENERS,
                           busy_songs: int = BUSY_SONGS) -> DataFrame:
     """(song_id, rank, other_song_id, shared_listeners, listeners): each song's closest partners.
@@ -32,6 +46,9 @@ def songs_played_together(listened: DataFrame, top: int = 10, least_shared: int
     are therefore a bit each in a number per song: two songs share as many of them as their
     numbers have bits in common. Songs with equal numbers are interchangeable, so a short
     list for each number replaces the pairs, and the counts stay exact.
+
+    The pairs of all others are never moved one by one: each song gets the song lists of its
+    listeners, and its partners are counted and ranked where the lists arrive.
     """
     listened = cut_lineage(listened, "listens")
     busiest = (listened.groupBy("user_id").agg(F.count(F.lit(1)).alias("songs")).where(F.col("songs") >= busy_songs)
@@ -40,26 +57,40 @@ def songs_played_together(listened: DataFrame, top: int = 10, least_shared: int
     for i, row in enumerate(busiest):
         bit = F.when(F.col("user_id") == row.user_id, F.lit(1 << i).cast("long")).otherwise(bit)
     marked = listened.withColumn("_bit", bit)
-    songs = cut_lineage(marked.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"), F.bit_or("_bit").alias("busy")),
+    songs = cut_lineage(_numbered(marked.groupBy("song_id").agg(F.count(F.lit(1)).alias("listeners"), F.bit_or("_bit").alias("busy"))),
                         "song-listeners")
 
-    quiet = marked.where("_bit = 0").select("user_id", "song_id").join(songs.select("song_id", "busy"), "song_id")
-    left = quiet.select("user_id", F.col("song_id").alias("a"), F.col("busy").alias("busy_a"))
-    right = quiet.select("user_id", F.col("song_id").alias("b"), F.col("busy").alias("busy_b"))
-    pairs = (left.join(right, "user_id").where("a < b").groupBy("a", "b", "busy_a", "busy_b")
-             .agg(F.count(F.lit(1)).alias("quiet"))
-             .select("a", "b", (F.col("quiet") + F.bit_count(F.col("busy_a").bitwiseAND(F.col("busy_b")))).alias("shared")))
-    both = F.array(F.struct(F.col("a").alias("song_id"), F.col("b").alias("other_song_id"), "shared"),
-                   F.struct(F.col("b").alias("song_id"), F.col("a").alias("other_song_id"), "shared"))
-    found = pairs.where(F.col("shared") >= least_shared).select(F.inline(both))
+    found = _quiet_partners(marked.where("_bit = 0").select("user_id", "song_id")
+                            .join(songs.where(F.col("listeners") >= least_shared), "song_id"), top, least_shared)
     if busiest:
         # A pair that quiet listeners share too is in both lists; its full count is the larger one.
-        found = (found.unionByName(_busy_partners(songs, top)).groupBy("song_id", "other_song_id")
-                 .agg(F.max("shared").alias("shared")).where(F.col("shared") >= least_shared))
-    return (_ranked(found, "song_id", "shared", "other_song_id", top).join(songs, "song_id")
+        found = _ranked(found.unionByName(_busy_partners(songs, top)).groupBy("song", "other").agg(F.max("shared").alias("shared"))
+                        .where(F.col("shared") >= least_shared), "song", "shared", "other", top)
+    else:
+        found = _ranked(found, "song", "shared", "other", top)
+    return (found.join(songs.select(F.col("number").alias("other"), F.col("song_id").alias("other_song_id")), "other")
+            .join(songs.select(F.col("number").alias("song"), "song_id", "listeners"), "song")
             .select("song_id", "rank", "other_song_id", F.col("shared").cast("long").alias("shared_listeners"), "listeners"))
 
 
+def _quiet_partners(heard: DataFrame, top: int, least_shared: int) -> DataFrame:
+    """(song, other, shared): the closest partners of each song among those that a quiet listener plays too.
+
+    ``heard`` has user_id, number and busy; ``shared`` counts the busy listeners as well.
+    """
+    lists = cut_lineage(heard.groupBy("user_id").agg(F.collect_list(F.struct("number", F.col("busy").cast("int").alias("busy"))).alias("_heard"))
+                        .select(F.col("_heard.number").alias("numbers"), F.col("_heard.busy").alias("busy")), "song-lists")
+    pairs = lists.agg(F.sum(F.size("numbers").cast("long") * F.size("numbers"))).first()[0] or 0
+    by_song = (lists.select("numbers", "busy", F.posexplode("numbers").alias("_i", "song"))
+               .select("song", F.get("busy", "_i").alias("busy_song"), "numbers", "busy")
+               .repartition(int(pairs // PAIRS_PER_TASK) + 1, "song"))
+    common = F.bit_count(F.col("busy_song").bitwiseAND(F.get("busy", "_i")))
+    shared = (by_song.select("song", "busy_song", "busy", F.posexplode("numbers").alias("_i", "other"))
+              .where("song <> other").groupBy("song", "other", common.alias("_busy")).agg(F.count(F.lit(1)).alias("_quiet"))
+              .select("song", "other", (F.col("_quiet") + F.col("_busy")).alias("shared")))
+    return _ranked(shared.where(F.col("shared") >= least_shared), "song", "shared", "other", top).drop("rank")
+
+
 def _busy_partners(songs: DataFrame, top: int) -> DataFrame:
     """Enough partners of each song by busy listeners alone: ``top``, and one in case it is among them.
 
@@ -67,15 +98,15 @@ def _busy_partners(songs: DataFrame, top: int) -> DataFrame:
     are at most 2 ** BUSY_LISTENERS of them, whatever the number of songs.
     """
     within = F.filter(F.sequence(F.lit(1).cast("long"), F.col("busy")), lambda m: m.bitwiseAND(F.col("busy")) == m)
-    smallest = lambda rows, group: (rows.withColumn("_n", F.row_number().over(Window.partitionBy(group).orderBy("song_id")))
+    smallest = lambda rows, group: (rows.withColumn("_n", F.row_number().over(Window.partitionBy(group).orderBy("number")))
                                     .where(F.col("_n") <= top + 1).drop("_n"))
-    heard = smallest(songs.where("busy > 0").select("busy", "song_id"), "busy")
-    lists = smallest(heard.select(F.explode(within).alias("subset"), "song_id"), "subset")
+    heard = smallest(songs.where("busy > 0").select("busy", "number"), "busy")
+    lists = smallest(heard.select(F.explode(within).alias("subset"), "number"), "subset")
     sets = heard.select("busy").distinct().select("busy", F.explode(within).alias("subset"))
-    best = (sets.join(lists, "subset").groupBy("busy", F.col("song_id").alias("other_song_id"))
+    best = (sets.join(lists, "subset").groupBy("busy", F.col("number").alias("other"))
             .agg(F.max(F.bit_count("subset")).cast("long").alias("shared")))
-    best = _ranked(best, "busy", "shared", "other_song_id", top + 1).drop("rank")
-    return songs.join(F.broadcast(best), "busy").where("song_id <> other_song_id").select("song_id", "other_song_id", "shared")
+    best = _ranked(best, "busy", "shared", "other", top + 1).drop("rank")
+    return songs.join(F.broadcast(best), "busy").where("number <> other").select(F.col("number").alias("song"), "other", "shared")
 
 
 def recommend_songs(listened: DataFrame, partners: DataFrame, top: int = 10) -> DataFrame:
