@@ -65,3 +65,12 @@ def test_pairs_of_songs_are_counted_without_moving_each(spark, monkeypatch):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(song#" in plan
     assert not re.search(r"hashpartitioning\(\w+#\d+L?, \w+#", plan)
+
+
+def test_suggestions_are_added_up_once_without_looking_up_heard_songs(spark):
+    listened = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "user_id long, song_id string")
+    partners = spark.createDataFrame([("a", "b", 3), ("a", "c", 2), ("b", "c", 2), ("b", "a", 3)],
+                                     "song_id string, other_song_id string, shared_listeners long")
+    found = recommend.recommend_songs(listened, partners)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "c", 4), (2, 1, "b", 3), (2, 2, "c", 2)]
+    assert "LeftAnti" not in found._jdf.queryExecution().executedPlan().toString()

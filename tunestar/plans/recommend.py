@@ -115,7 +115,13 @@ def recommend_songs(listened: DataFrame, partners: DataFrame, top: int = 10) ->
     ``partners`` is the result of ``songs_played_together``; a song's score is the sum of
     ``shared_listeners`` over the user's songs that have it as a partner.
     """
-    scored = (listened.join(partners.select("song_id", "other_song_id", "shared_listeners"), "song_id")
-              .groupBy("user_id", F.col("other_song_id").alias("song_id")).agg(F.sum("shared_listeners").alias("score")))
-    return (_ranked(scored.join(listened, ["user_id", "song_id"], "left_anti"), "user_id", "score", "song_id", top)
+    listened, partners = cut_lineage(listened, "listens"), cut_lineage(partners, "partners")
+    songs = cut_lineage(_numbered(listened.select("song_id").union(partners.select("other_song_id")).distinct()), "song-numbers")
+    others = (partners.join(songs.withColumnsRenamed({"song_id": "other_song_id", "number": "other"}), "other_song_id")
+              .select("song_id", "other", "shared_listeners"))
+    offered = listened.join(others, "song_id").select("user_id", F.col("other").alias("song"), F.col("shared_listeners").alias("score"))
+    heard = listened.join(songs, "song_id").select("user_id", F.col("number").alias("song"), F.lit(None).cast("long").alias("score"))
+    scored = (offered.unionByName(heard).groupBy("user_id", "song")
+              .agg(F.sum("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("_heard")).where("NOT _heard"))
+    return (_ranked(scored, "user_id", "score", "song", top).join(songs.withColumnRenamed("number", "song"), "song")
             .select("user_id", "rank", "song_id", "score"))
