@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunestar.functions import epoch_ms_to_timestamp, file_day, iso_week_year, is_valid_user_id
 from tunestar.operators.enrich import enrich
+from tunestar.operators.repeated import split_repeated
 from tunestar.plans.plays import VALID_PLAYS_SQL as _PLAYS
 from tunestar.schemas import LOG_RAW
 
@@ -14,7 +15,8 @@ from tunestar.schemas import LOG_RAW
 def duplicate_events_report(log_events: DataFrame) -> DataFrame:
     """Raw events delivered more than once (equal in every column but the file)."""
     cols = LOG_RAW.fieldNames()
-    return (log_events.groupBy(*cols)
+    _, repeated = split_repeated(log_events, cols)
+    return (repeated.groupBy(*cols)
             .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_path").alias("files"))
             .where(F.col("copies") >= 2)
             .select(F.col("userId").alias("user_id_text"), F.col("sessionId").alias("session_id"),
