@@ -2,6 +2,7 @@
 
 from tunestar import jobs
 from tunestar.operators.repeated import split_repeated
+from tunestar.plans import plays as P
 
 
 def _shuffles(df) -> list[str]:
@@ -17,6 +18,14 @@ def test_rows_are_split_by_whether_their_key_occurs_again(spark):
     assert not _shuffles(single) and not _shuffles(repeated)
 
 
+def test_only_copies_are_shuffled_to_be_numbered(spark, data_root):
+    plays = jobs.Inputs(spark, f"{data_root}/sf0.001").plays()
+    plan = P.with_songplay_ids(plays)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+    before_window = plan[plan.index("Window"):]
+    assert "LeftSemi" in before_window
+
+
 def test_duplicate_events_are_looked_for_among_repeated_rows(spark, data_root):
     plan = jobs.duplicate_events_report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
