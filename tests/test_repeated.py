@@ -1,7 +1,7 @@
 """Rows with copies are told from the others without moving all rows."""
 
 from tunestar import jobs
-from tunestar.operators.repeated import split_repeated
+from tunestar.operators.repeated import split_repeated, without_stored
 from tunestar.plans import plays as P
 
 
@@ -18,6 +18,15 @@ def test_rows_are_split_by_whether_their_key_occurs_again(spark):
     assert not _shuffles(single) and not _shuffles(repeated)
 
 
+def test_rows_stored_before_are_left_out(spark):
+    ids = [f"{n:08x}-0000-0000-0000-00000000000a" for n in range(6)]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string")
+    for held in ([], ids[:1], ids[1:], ids):
+        left = without_stored(rows, spark.createDataFrame([(i,) for i in held], "id string"), "id")
+        assert sorted(r.id for r in left.collect()) == sorted(set(ids) - set(held))
+        assert not _shuffles(left)
+
+
 def test_only_copies_are_shuffled_to_be_numbered(spark, data_root):
     plays = jobs.Inputs(spark, f"{data_root}/sf0.001").plays()
     plan = P.with_songplay_ids(plays)._jdf.queryExecution().optimizedPlan().toString()
