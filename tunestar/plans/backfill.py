@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunestar.operators.enrich import build_catalog, enrich
-from tunestar.plans.plays import ID_KEY, valid_plays, with_songplay_ids
+from tunestar.plans.plays import songplay_id, valid_plays, with_occurrence
 from tunestar.session import cut_lineage
 from tunestar.sources.warehouse import PARTITION_COLUMN, Warehouse
 
+_RETURNED = ["file_path", "session_id", "item_in_session", "ts", "song", "artist", "length", "song_id", "artist_id"]
+
 
 def backfill_late_songs(warehouse: Warehouse, log_events: DataFrame) -> DataFrame:
     """Set song_id and artist_id of stored plays that match the catalog by now; returns what was filled in.
@@ -20,19 +22,16 @@ def backfill_late_songs(warehouse: Warehouse, log_events: DataFrame) -> DataFram
     artist, length, song_id and artist_id of each play.
     """
     catalog = build_catalog(warehouse.read("songs"), warehouse.read("artists"), unique_titles=False)
-    plays = valid_plays(log_events)
-    # A fact id counts the copies of an event, so it takes all events that share a matching one's key.
-    matching = enrich(plays, catalog).where("song_id IS NOT NULL").select(*ID_KEY).distinct()
-    named = with_songplay_ids(plays.join(matching, ID_KEY, "left_semi"))
+    matching = (enrich(with_occurrence(valid_plays(log_events)), catalog).where("song_id IS NOT NULL")
+                .select(songplay_id().alias("songplay_id"), "start_time", *_RETURNED))
     unmatched = warehouse.read("songplays").where("song_id IS NULL").select("songplay_id")
-    found = cut_lineage(enrich(named, catalog).where("song_id IS NOT NULL").join(unmatched, "songplay_id", "left_semi"),
-                        "late-plays")
+    found = cut_lineage(matching.join(unmatched, "songplay_id", "left_semi"), "late-plays")
 
     days = [row.day for row in found.select(F.to_date("start_time").alias("day")).distinct().collect()]
     if days:
         ids = found.select("songplay_id", F.col("song_id").alias("_song"), F.col("artist_id").alias("_artist"))
         stored = warehouse.spark.table(warehouse.name("songplays")).where(F.col(PARTITION_COLUMN).isin(days))
-        filled = stored.join(ids, "songplay_id", "left").withColumns({
-            "song_id": F.coalesce("song_id", "_song"), "artist_id": F.coalesce("artist_id", "_artist")})
-        warehouse.replace_days("songplays", filled)
-    return found.select("file_path", "session_id", "item_in_session", "ts", "song", "artist", "length", "song_id", "artist_id")
+        filled = (stored.where("song_id IS NULL").join(ids, "songplay_id", "left")
+                  .withColumns({"song_id": F.col("_song"), "artist_id": F.coalesce("artist_id", "_artist")}).drop("_song", "_artist"))
+        warehouse.replace_days("songplays", stored.where("song_id IS NOT NULL").unionByName(filled))
+    return found.select(*_RETURNED)
