@@ -52,6 +52,14 @@ def test_each_subtotal_equals_a_count_of_its_own(spark):
         facts, "start_time timestamp_ntz, level string, artist_id string, user_id long, song_id string").schema)).count() == 0
 
 
+def test_subtotals_never_repeat_pairs_of_listeners_and_songs(spark):
+    found = audience.plays_with_subtotals(spark.createDataFrame(
+        [], "start_time timestamp_ntz, level string, artist_id string, user_id long, song_id string"))
+    repeated = [line for line in found._jdf.queryExecution().analyzed().toString().splitlines() if "Expand" in line]
+    repeated += [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert not [line for line in repeated if "user_id" in line and "song_id" in line]
+
+
 def test_misspelt_songs_equal_brute_force(spark):
     rnd = random.Random(5)
     word = lambda most: "".join(rnd.choices("abc ", k=rnd.randint(0, most))).strip()
