@@ -7,7 +7,7 @@ from itertools import product
 
 import pytest
 
-from tunestar.operators.misspelt import match_misspelt
+from tunestar.operators.misspelt import candidates, match_misspelt
 from tunestar.plans import audience
 
 T0 = dt.datetime(2018, 12, 20, 23, 30)
@@ -78,3 +78,12 @@ def test_misspelt_songs_equal_brute_force(spark):
             want[song, artist] = (song_id, edits, plays.count((song, artist)))
     assert {(r.song, r.artist): (r.song_id, r.edits, r.plays) for r in found.collect()} == want
     assert "Cartesian" not in found._jdf.queryExecution().toString() and "NestedLoop" not in found._jdf.queryExecution().toString()
+
+
+def test_a_popular_artists_plays_do_not_meet_all_songs_of_the_artist(spark):
+    rnd = random.Random(3)
+    title = lambda: "".join(rnd.choices("abcdefghijklmnopqrst", k=15))
+    name = "an artist with a rather long name"
+    songs = spark.createDataFrame([(title(), name) for _ in range(200)], "_title string, _name string")
+    texts = spark.createDataFrame([(title(), name) for _ in range(200)], "_song string, _artist string")
+    assert candidates(texts, songs).count() < 20
