@@ -55,6 +55,20 @@ def test_interrupted_load_converges(spark, data_root):
     assert counts == {r.table_name: r.row_count for r in jobs.replay_load(spark, folder).collect()}
 
 
+def test_only_plays_of_stored_days_are_compared(spark, data_root, monkeypatch):
+    folder = f"{data_root}/{FOLDER}"
+    logs = tables.log_events(spark, folder)
+    wh = work_warehouse(spark, "compared")
+    first = logs.agg(F.min("file_path")).first()[0]
+    loads.Loader(wh).load_logs(logs.where(F.col("file_path") == first), steps=("songplays",))
+    compared, plain = [], loads.without_stored
+    monkeypatch.setattr(loads, "without_stored", lambda rows, *rest: compared.append(rows.count()) or plain(rows, *rest))
+    new, stored = loads.Loader(wh).new_songplays(logs), wh.read("songplays").count()
+    plays = jobs.Inputs(spark, folder).plays().count()
+    assert stored > 0 and new.count() == plays - stored
+    assert len(compared) == 1 and compared[0] < plays / 2
+
+
 def test_incremental_load_keeps_prior_rows(spark, data_root):
     folder = f"{data_root}/{FOLDER}"
     appended = jobs.incremental_load(spark, folder)
